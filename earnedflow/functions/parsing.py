@@ -17,11 +17,6 @@ from earnedflow.config import NULL_TOKENS
 
 DECIMAL = "decimal(18,6)"
 
-# d/m/yyyy-H:m with one- or two-digit day, month, hour and minute
-TIMESTAMP_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})-([0-9]{1,2}):([0-9]{1,2})$"
-# d/m/yyyy
-DATE_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
-
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -38,6 +33,15 @@ def _strict(raw: Column, typed: Column, rule: str, name: str) -> Column:
     return F.when(raw.isNotNull() & typed.isNull(), F.raise_error(message)).otherwise(typed)
 
 
+def enforce(raw_col: str, typed_col: str, rule: str) -> Column:
+    """Fail the job when a non-null text value ``raw_col`` did not type into ``typed_col``.
+
+    Used after a projection that computed the lenient value once, so the
+    strict check does not evaluate the typing rule a second time.
+    """
+    return _strict(F.col(raw_col), F.col(typed_col), rule, raw_col.split("__")[0]).alias(typed_col)
+
+
 def decimal_comma_text(c) -> Column:
     """T1 text step: the decimal comma becomes a point ('1,5' -> '1.5')."""
     return F.translate(_col(c), ",", ".")
@@ -71,7 +75,7 @@ def try_grouped_int(c) -> Column:
 def try_integral_decimal(c) -> Column:
     """T4, lenient: '1.000,00' -> 1000; a fraction such as '10,5' -> null."""
     d = try_grouped_decimal(c)
-    return F.when(d == F.floor(d), d.cast("bigint"))
+    return F.when(F.floor(d) == d, F.floor(d))
 
 
 def decimal_comma(c, name: str = "value") -> Column:
@@ -109,35 +113,34 @@ def stage_suffix(c) -> Column:
     return F.coalesce(try_stage_suffix(c), F.lit(0).cast("bigint"))
 
 
+def try_plain_int(c) -> Column:
+    """T7, lenient: the whole text as an integer."""
+    return _col(c).try_cast("bigint")
+
+
 def plain_int(c, name: str = "value") -> Column:
     """T7, strict: the whole text as an integer."""
-    return _strict(_col(c), _col(c).try_cast("bigint"), "T7", name)
+    return _strict(_col(c), try_plain_int(c), "T7", name)
 
 
-def _part(c: Column, pattern: str, i: int) -> Column:
-    return F.regexp_extract(c, pattern, i).cast("int")
+_EPOCH = "1970-01-01 00:00:00"
 
 
 def timestamp_dmy_hm(c) -> Column:
     """T8: 'd/m/yyyy-H:m' as a zone-less timestamp; impossible or malformed text -> null.
 
-    Built from the parts with ``try_make_timestamp_ntz`` so that no session time
-    zone or daylight-saving gap can move a wall-clock time.
+    The text is parsed with an explicit UTC offset into an instant and turned
+    back into wall-clock time by adding its epoch seconds to the zone-less
+    epoch, so no session time zone or daylight-saving gap can move a time.
+    31/02 and 24:00 are rejected by the strict parser.
     """
-    c = _col(c)
-    p = TIMESTAMP_PATTERN
-    ts = F.try_make_timestamp_ntz(
-        _part(c, p, 3), _part(c, p, 2), _part(c, p, 1), _part(c, p, 4), _part(c, p, 5), F.lit(0)
-    )
-    return F.when(c.rlike(p), ts)
+    instant = F.try_to_timestamp(F.concat(_col(c), F.lit("Z")), F.lit("d/M/yyyy-H:mX"))
+    return F.timestamp_add("SECOND", F.unix_seconds(instant), F.lit(_EPOCH).cast("timestamp_ntz"))
 
 
 def date_dmy(c) -> Column:
     """T9: 'd/m/yyyy' as a date; '00/00/0000' and other impossible dates -> null."""
-    c = _col(c)
-    p = DATE_PATTERN
-    ts = F.try_make_timestamp_ntz(_part(c, p, 3), _part(c, p, 2), _part(c, p, 1), F.lit(0), F.lit(0), F.lit(0))
-    return F.when(c.rlike(p), F.to_date(ts))
+    return F.try_to_date(_col(c), "d/M/yyyy")
 
 
 def valid_order(c, pattern: str) -> Column:

@@ -9,12 +9,12 @@ the two points where the plant's method rounds.
 
 Plan shape (all joins are on order_no):
 
-* the log's press lines are aggregated per (order, operator, date) first, a
-  partial aggregation that collapses even a standing order's lines before any
-  shuffle;
+* the log is read once and aggregated per (order, operator, date), a partial
+  aggregation that collapses even a standing order's lines before any
+  shuffle; conditional aggregates keep the press work apart from the lines
+  that only count towards the order's planned quantity;
 * per-order plan values (number of completed plans, largest planned hours)
-  and per-order planned quantity are aggregated separately and joined to
-  those groups, never to raw lines;
+  are aggregated separately and joined to those groups, never to raw lines;
 * per-order totals over the groups are a second aggregation, attached back
   with a salted join so no single order is handled by one task.
 
@@ -31,7 +31,6 @@ from earnedflow.config import DEFAULT_RULES, PlantRules
 from earnedflow.functions import timeofday as D
 from earnedflow.functions.numeric import round_half_even
 from earnedflow.operators.skew import attach_key_values
-from earnedflow.operators.typing import order_planned_quantity
 
 DETAIL_COLUMNS = (
     "order_no", "operator", "calc_date", "machine", "start_ts", "end_ts", "planned_setup", "planned_run",
@@ -61,28 +60,33 @@ def completed_plan_values(typed_plans: DataFrame, stage: int, rules: PlantRules
     )
 
 
-def work_groups(typed_entries: DataFrame, stage: int, rules: PlantRules = DEFAULT_RULES) -> DataFrame:
-    """The stage's working lines per order, operator and end date.
+def line_groups(typed_entries: DataFrame, stage: int, rules: PlantRules = DEFAULT_RULES) -> DataFrame:
+    """All log lines per order, operator and end date, in one pass over the log.
 
-    Idle lines are excluded (a null type is kept); lines without an operator or
-    an end time form no group.  The group takes the latest start and end, the
-    largest produced quantity, the first named machine in log order, and sums
-    of setup and run hours.
+    ``group_planned_qty`` is the largest planned quantity over every line of the
+    group (any stage or type), from which the order's planned quantity follows.
+    The other columns cover only the stage's working lines (idle excluded, a
+    null type kept): ``work_lines`` counts them, and the group takes their
+    latest start and end, largest produced quantity, first named machine in
+    log order, and sums of setup and run hours.  Lines without an operator or
+    an end time fall in groups with a null key, which count only towards the
+    planned quantity.
     """
     t = F.col("entry_type")
-    lines = typed_entries.filter(
-        (F.col("stage") == F.lit(stage))
-        & ~t.eqNullSafe(F.lit(rules.idle_type))
-        & F.col("operator").isNotNull()
-        & F.col("end_ts").isNotNull()
-    )
-    return lines.groupBy("order_no", "operator", D.calendar_date("end_ts").alias("calc_date")).agg(
-        F.min(F.when(F.col("machine").isNotNull(), F.struct("line_no", "machine")))["machine"].alias("machine"),
-        F.max("start_ts").alias("start_ts"),
-        F.max("end_ts").alias("end_ts"),
-        F.max("produced_qty").alias("produced_qty"),
-        F.coalesce(F.sum(F.when(t == F.lit(rules.setup_type), F.col("hours"))), F.lit(0)).alias("setup_hours"),
-        F.coalesce(F.sum(F.when(t == F.lit(rules.run_type), F.col("hours"))), F.lit(0)).alias("run_hours"),
+    work = (F.col("stage") == F.lit(stage)) & ~t.eqNullSafe(F.lit(rules.idle_type))
+
+    def when_work(c):
+        return F.when(work, F.col(c))
+
+    return typed_entries.groupBy("order_no", "operator", D.calendar_date("end_ts").alias("calc_date")).agg(
+        F.max("planned_qty").alias("group_planned_qty"),
+        F.count_if(work).alias("work_lines"),
+        F.min(F.when(work & F.col("machine").isNotNull(), F.struct("line_no", "machine")))["machine"].alias("machine"),
+        F.max(when_work("start_ts")).alias("start_ts"),
+        F.max(when_work("end_ts")).alias("end_ts"),
+        F.max(when_work("produced_qty")).alias("produced_qty"),
+        F.coalesce(F.sum(F.when(work & (t == F.lit(rules.setup_type)), F.col("hours"))), F.lit(0)).alias("setup_hours"),
+        F.coalesce(F.sum(F.when(work & (t == F.lit(rules.run_type)), F.col("hours"))), F.lit(0)).alias("run_hours"),
     )
 
 
@@ -105,37 +109,42 @@ def earned_detail(
     def r(c):
         return round_half_even(c, rules.decimals)
 
-    groups = (
-        work_groups(typed_entries, stage, rules)
-        .join(completed_plan_values(typed_plans, stage, rules), "order_no", "inner")
-        .join(order_planned_quantity(typed_entries), "order_no", "left")
-        .select(
-            "order_no", "operator", "calc_date", "machine", "start_ts", "end_ts",
-            F.col("planned_setup").cast("double").alias("planned_setup"),
-            F.col("planned_run").cast("double").alias("planned_run"),
-            "order_planned_qty",
-            "produced_qty",
-            (F.col("setup_hours") * F.col("plan_count")).alias("actual_setup_dec"),
-            (F.col("run_hours") * F.col("plan_count")).alias("actual_run_dec"),
-        )
+    groups = line_groups(typed_entries, stage, rules).join(
+        completed_plan_values(typed_plans, stage, rules), "order_no", "inner"
+    )
+    is_work = (F.col("work_lines") > 0) & F.col("operator").isNotNull() & F.col("calc_date").isNotNull()
+    groups = groups.select(
+        "order_no", "operator", "calc_date", "machine", "start_ts", "end_ts", "group_planned_qty",
+        is_work.alias("is_work"),
+        F.col("planned_setup").cast("double").alias("planned_setup"),
+        F.col("planned_run").cast("double").alias("planned_run"),
+        "produced_qty",
+        (F.col("setup_hours") * F.col("plan_count")).alias("actual_setup_dec"),
+        (F.col("run_hours") * F.col("plan_count")).alias("actual_run_dec"),
     )
 
+    def over_work(c):
+        return F.when(F.col("is_work"), F.col(c) if isinstance(c, str) else c)
+
     per_order = groups.groupBy("order_no").agg(
-        F.coalesce(F.sum("produced_qty"), F.lit(0)).alias("order_produced_qty"),
-        F.count(F.lit(1)).alias("group_count"),
-        F.sum("actual_setup_dec").cast("double").alias("setup_total"),
-        F.sum("actual_run_dec").cast("double").alias("run_total"),
-        F.sum(F.bround("actual_setup_dec", rules.decimals)).cast("double").alias("setup_total_rounded"),
-        F.sum(F.bround("actual_run_dec", rules.decimals)).cast("double").alias("run_total_rounded"),
+        F.max("group_planned_qty").alias("order_planned_qty"),
+        F.coalesce(F.sum(over_work("produced_qty")), F.lit(0)).alias("order_produced_qty"),
+        F.count_if(F.col("is_work")).alias("group_count"),
+        F.sum(over_work("actual_setup_dec")).cast("double").alias("setup_total"),
+        F.sum(over_work("actual_run_dec")).cast("double").alias("run_total"),
+        F.sum(over_work(F.bround("actual_setup_dec", rules.decimals))).cast("double").alias("setup_total_rounded"),
+        F.sum(over_work(F.bround("actual_run_dec", rules.decimals))).cast("double").alias("run_total_rounded"),
     )
     g = attach_key_values(
-        groups.withColumn("__group", F.concat_ws("\u0001", "operator", F.col("calc_date").cast("string"))),
+        groups.filter(F.col("is_work")).withColumn(
+            "__group", F.concat_ws("\u0001", "operator", F.col("calc_date").cast("string"))
+        ),
         per_order,
         ["order_no"],
         "__group",
         rules.salt_buckets,
         how="inner",
-    ).drop("__group")
+    ).drop("__group", "group_planned_qty", "is_work")
 
     actual_setup = F.col("actual_setup_dec").cast("double")
     actual_run = F.col("actual_run_dec").cast("double")

@@ -25,33 +25,64 @@ def map_null_tokens(df: DataFrame, columns, rules: PlantRules = DEFAULT_RULES) -
     ])
 
 
+# strict typing rules of the log: column -> (rule name, lenient typing function)
+_ENTRY_STRICT = {
+    "planned_qty": ("T4", P.try_integral_decimal),
+    "hours": ("T1", P.try_decimal_comma),
+    "produced_qty": ("T3", P.try_grouped_int),
+    "hourly_cost": ("T1", P.try_decimal_comma),
+    "total_cost": ("T2", P.try_grouped_decimal),
+}
+
+# strict typing rules of the plan
+_PLAN_STRICT = {
+    "stage": ("T7", P.try_plain_int),
+    "unit_cost": ("T2", P.try_grouped_decimal),
+    "planned_setup": ("T1", P.try_decimal_comma),
+    "planned_run": ("T2", P.try_grouped_decimal),
+    "effective_setup": ("T1", P.try_decimal_comma),
+    "effective_run": ("T1", P.try_decimal_comma),
+    "total_cost": ("T2", P.try_grouped_decimal),
+    "scheduled_hours": ("T1", P.try_decimal_comma),
+    "printed_qty": ("T2", P.try_grouped_decimal),
+    "budgeted_cost": ("T2", P.try_grouped_decimal),
+}
+
+_RAW = "__raw"
+
+
+def _typed_then_checked(df: DataFrame, order, lenient: dict, strict: dict) -> DataFrame:
+    """Two projections: lenient typing (each rule evaluated once), then the strict checks."""
+    first = []
+    for c in order:
+        if c in strict:
+            rule, fn = strict[c]
+            first += [fn(c).alias(c), F.col(c).alias(c + _RAW)]
+        elif c in lenient:
+            first.append(lenient[c](c).alias(c))
+        else:
+            first.append(F.col(c))
+    typed = df.select(*first)
+    return typed.select(*[P.enforce(c + _RAW, c, strict[c][0]) if c in strict else F.col(c) for c in order])
+
+
 def type_entries(raw: DataFrame, rules: PlantRules = DEFAULT_RULES) -> DataFrame:
     """The typed log: null tokens mapped, keyless lines dropped, all columns typed, valid orders kept.
 
-    Returns line_no, synced_at and the 18 log columns, typed.  Repeated lines stay.
+    Returns line_no, synced_at and the 18 log columns, typed.  Repeated lines
+    stay.  A non-null value that a strict rule (T1-T4) cannot type fails the job.
     """
     df = map_null_tokens(raw, ENTRY_COLUMNS, rules)
     df = df.dropna(subset=["order_no", "machine_no"])
-    typed = df.select(
-        "line_no",
-        "synced_at",
-        "entry_id",
-        "order_no",
-        P.stage_suffix("stage").alias("stage"),
-        "machine_no",
-        "machine",
-        "entry_type",
-        "operator_no",
-        "operator",
-        P.integral_decimal("planned_qty", "planned_qty").alias("planned_qty"),
-        P.timestamp_dmy_hm("start_ts").alias("start_ts"),
-        P.timestamp_dmy_hm("end_ts").alias("end_ts"),
-        P.decimal_comma("hours", "hours").alias("hours"),
-        P.grouped_int("produced_qty", "produced_qty").alias("produced_qty"),
-        P.lenient_int("avg_output").alias("avg_output"),
-        "stop_code",
-        P.decimal_comma("hourly_cost", "hourly_cost").alias("hourly_cost"),
-        P.grouped_decimal("total_cost", "total_cost").alias("total_cost"),
+    lenient = {
+        "stage": P.stage_suffix,
+        "start_ts": P.timestamp_dmy_hm,
+        "end_ts": P.timestamp_dmy_hm,
+        "avg_output": P.lenient_int,
+    }
+    typed = _typed_then_checked(df, ["line_no", "synced_at", *ENTRY_COLUMNS], lenient, _ENTRY_STRICT)
+    typed = typed.withColumn("planned_qty", F.col("planned_qty").cast("bigint")).withColumn(
+        "hours", F.col("hours").cast(P.DECIMAL)
     )
     return typed.filter(P.valid_order("order_no", rules.order_pattern))
 
@@ -85,41 +116,12 @@ def prepare_entries(raw: DataFrame, rules: PlantRules = DEFAULT_RULES, keep_sync
 def type_plans(raw: DataFrame, rules: PlantRules = DEFAULT_RULES) -> DataFrame:
     """The typed plan: null tokens mapped, decimals, integers and dates typed, valid orders kept.
 
-    Returns line_no, synced_at and the plan columns; duplicate plans and repeated lines stay.
+    Returns line_no, synced_at and the plan columns; duplicate plans and
+    repeated lines stay.  A strict-rule error in a typed column fails the job.
     """
     df = map_null_tokens(raw, PLAN_COLUMNS, rules)
-    typed = df.select(
-        "line_no",
-        "synced_at",
-        "order_no",
-        P.plain_int("stage", "stage").alias("stage"),
-        "stage_type",
-        "description",
-        "order_type",
-        "machine_code",
-        P.grouped_decimal("unit_cost", "unit_cost").alias("unit_cost"),
-        P.decimal_comma("planned_setup", "planned_setup").alias("planned_setup"),
-        "input_count",
-        P.grouped_decimal("planned_run", "planned_run").alias("planned_run"),
-        P.decimal_comma("effective_setup", "effective_setup").alias("effective_setup"),
-        P.decimal_comma("effective_run", "effective_run").alias("effective_run"),
-        "unit",
-        P.grouped_decimal("total_cost", "total_cost").alias("total_cost"),
-        "impressions",
-        P.decimal_comma("scheduled_hours", "scheduled_hours").alias("scheduled_hours"),
-        "die_no",
-        "scheduled_machine_no",
-        "status",
-        "sequence",
-        "percent_done",
-        P.grouped_decimal("printed_qty", "printed_qty").alias("printed_qty"),
-        P.date_dmy("start_date").alias("start_date"),
-        P.date_dmy("calc_start_date").alias("calc_start_date"),
-        P.date_dmy("calc_end_date").alias("calc_end_date"),
-        P.date_dmy("finish_date").alias("finish_date"),
-        "stop_code",
-        P.grouped_decimal("budgeted_cost", "budgeted_cost").alias("budgeted_cost"),
-    )
+    lenient = {c: P.date_dmy for c in ("start_date", "calc_start_date", "calc_end_date", "finish_date")}
+    typed = _typed_then_checked(df, ["line_no", "synced_at", *PLAN_COLUMNS], lenient, _PLAN_STRICT)
     return typed.filter(P.valid_order("order_no", rules.order_pattern))
 
 
