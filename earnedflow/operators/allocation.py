@@ -15,8 +15,9 @@ Plan shape (all joins are on order_no):
   that only count towards the order's planned quantity;
 * per-order plan values (number of completed plans, largest planned hours)
   are aggregated separately and joined to those groups, never to raw lines;
-* per-order totals over the groups are a second aggregation, attached back
-  with a salted join so no single order is handled by one task.
+* per-order totals are window sums over those groups; a window partition is
+  one order's (operator, day) groups, bounded by operators x days however
+  many lines the order has, and the log is scanned only once.
 
 An order with two completed plans counts every line twice, as the plant's
 method does: its logged hours are multiplied by the number of plans.
@@ -24,13 +25,12 @@ method does: its logged hours are multiplied by the number of plans.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from earnedflow.config import DEFAULT_RULES, PlantRules
 from earnedflow.functions import timeofday as D
 from earnedflow.functions.numeric import round_half_even
-from earnedflow.operators.skew import attach_key_values
 
 DETAIL_COLUMNS = (
     "order_no", "operator", "calc_date", "machine", "start_ts", "end_ts", "planned_setup", "planned_run",
@@ -126,25 +126,22 @@ def earned_detail(
     def over_work(c):
         return F.when(F.col("is_work"), F.col(c) if isinstance(c, str) else c)
 
-    per_order = groups.groupBy("order_no").agg(
-        F.max("group_planned_qty").alias("order_planned_qty"),
-        F.coalesce(F.sum(over_work("produced_qty")), F.lit(0)).alias("order_produced_qty"),
-        F.count_if(F.col("is_work")).alias("group_count"),
-        F.sum(over_work("actual_setup_dec")).cast("double").alias("setup_total"),
-        F.sum(over_work("actual_run_dec")).cast("double").alias("run_total"),
-        F.sum(over_work(F.bround("actual_setup_dec", rules.decimals))).cast("double").alias("setup_total_rounded"),
-        F.sum(over_work(F.bround("actual_run_dec", rules.decimals))).cast("double").alias("run_total_rounded"),
-    )
-    g = attach_key_values(
-        groups.filter(F.col("is_work")).withColumn(
-            "__group", F.concat_ws("\u0001", "operator", F.col("calc_date").cast("string"))
-        ),
-        per_order,
-        ["order_no"],
-        "__group",
-        rules.salt_buckets,
-        how="inner",
-    ).drop("__group", "group_planned_qty", "is_work")
+    # Order totals over the order's groups.  The window partitions hold one
+    # order's (operator, day) groups, already collapsed from its lines, so even
+    # a standing order's partition is bounded by operators x days.
+    order = Window.partitionBy("order_no")
+    g = groups.select(
+        "*",
+        F.max("group_planned_qty").over(order).alias("order_planned_qty"),
+        F.coalesce(F.sum(over_work("produced_qty")).over(order), F.lit(0)).alias("order_produced_qty"),
+        F.count(over_work(F.lit(1))).over(order).alias("group_count"),
+        F.sum(over_work("actual_setup_dec")).over(order).cast("double").alias("setup_total"),
+        F.sum(over_work("actual_run_dec")).over(order).cast("double").alias("run_total"),
+        F.sum(over_work(F.bround("actual_setup_dec", rules.decimals))).over(order).cast("double")
+        .alias("setup_total_rounded"),
+        F.sum(over_work(F.bround("actual_run_dec", rules.decimals))).over(order).cast("double")
+        .alias("run_total_rounded"),
+    ).filter(F.col("is_work")).drop("group_planned_qty", "is_work")
 
     actual_setup = F.col("actual_setup_dec").cast("double")
     actual_run = F.col("actual_run_dec").cast("double")
