@@ -8,7 +8,12 @@ which aggregate before joining, with these queries.
 
 from __future__ import annotations
 
-from earnedflow.operators.typing_sql import TYPED_ENTRIES_CTE, TYPED_PLANS_CTE
+from earnedflow.operators.typing_sql import (
+    TYPED_ENTRIES_BODY,
+    TYPED_PLANS_BODY,
+    cleaned_entries_cte,
+    cleaned_plans_cte,
+)
 
 
 def r3(x: str) -> str:
@@ -16,9 +21,14 @@ def r3(x: str) -> str:
     return f"(round_even(({x}) * 1000.0, 0) / 1000.0)"
 
 
-def detail_ctes(stage: int = 201) -> str:
-    """CTEs ending in ``detail``: the earned-hours detail with both shift rules' columns."""
-    return "WITH " + TYPED_ENTRIES_CTE + ",\n" + TYPED_PLANS_CTE[len(""):] + f""",
+def detail_ctes(stage: int = 201, synced_by: str | None = None) -> str:
+    """CTEs ending in ``detail``: the earned-hours detail with both shift rules' columns.
+
+    ``synced_by`` (a timestamp literal) keeps only lines synced at or before it.
+    """
+    where = f"synced_at <= TIMESTAMP '{synced_by}'" if synced_by else ""
+    typed = cleaned_entries_cte(where) + TYPED_ENTRIES_BODY + ",\n" + cleaned_plans_cte(where) + TYPED_PLANS_BODY
+    return "WITH " + typed + f""",
 press AS (
 SELECT * FROM typed_entries
 WHERE stage = {stage} AND entry_type IS DISTINCT FROM 'Ocioso' AND operator IS NOT NULL AND end_ts IS NOT NULL),
@@ -119,9 +129,9 @@ _SUMS = """coalesce(sum(earned_total), 0) AS earned_total, coalesce(sum(target_t
        coalesce(sum(planned_setup), 0) AS planned_setup, coalesce(sum(adjusted_run), 0) AS adjusted_run"""
 
 
-def daily_ctes() -> str:
+def daily_ctes(synced_by: str | None = None) -> str:
     """CTEs adding ``daily_shift`` and ``daily_operator`` to the detail CTEs."""
-    return detail_ctes() + f""",
+    return detail_ctes(synced_by=synced_by) + f""",
 daily_shift AS (
 SELECT shift, business_date, machine, {_SUMS} FROM detail GROUP BY 1, 2, 3),
 daily_operator AS (
@@ -132,9 +142,9 @@ DAILY_BY_SHIFT_SQL = daily_ctes() + "\nSELECT * FROM daily_shift"
 DAILY_BY_OPERATOR_SQL = daily_ctes() + "\nSELECT * FROM daily_operator"
 
 
-def mtd_ctes() -> str:
+def mtd_ctes(synced_by: str | None = None) -> str:
     """CTEs adding ``mtd_shift``, ``mtd_machine`` and ``mtd_operator``."""
-    return daily_ctes() + """,
+    return daily_ctes(synced_by) + """,
 mtd_shift AS (
 SELECT business_date, machine,
        earned, sum(earned) OVER w AS earned_mtd, target, sum(target) OVER w AS target_mtd, shift
@@ -205,3 +215,5 @@ SELECT order_no, order_planned_qty, order_produced_qty, capped_qty, order_produc
 FROM (SELECT order_no, max(order_planned_qty) AS order_planned_qty, max(order_produced_qty) AS order_produced_qty,
              max(capped_qty) AS capped_qty FROM detail GROUP BY order_no)
 WHERE order_planned_qty IS NOT NULL AND order_produced_qty > order_planned_qty * CAST(1.10 AS DOUBLE)"""
+
+REPORT_AS_OF_APRIL_SQL = mtd_ctes("2024-04-01 00:00:00") + "\nSELECT * FROM mtd_shift"

@@ -60,13 +60,13 @@ def distinct_operators(cleaned: DataFrame) -> DataFrame:
 def hours_interval_mismatch(typed: DataFrame, tolerance_hours: float = 0.02) -> DataFrame:
     """Lines whose recorded hours differ from end minus start by more than the tolerance.
 
-    The comparison is exact: hours x 60 (a decimal) against whole minutes.
+    The comparison is exact: hours x 3600 (a decimal) against whole seconds.
     """
     rows = typed.filter(F.col("start_ts").isNotNull() & F.col("end_ts").isNotNull() & F.col("hours").isNotNull())
-    minutes = F.timestamp_diff("SECOND", F.col("start_ts"), F.col("end_ts")).cast("decimal(20,6)") / F.lit(60)
-    gap_minutes = F.col("hours") * F.lit(60) - minutes
-    interval = F.timestamp_diff("SECOND", F.col("start_ts"), F.col("end_ts")) / F.lit(3600.0)
-    return rows.filter(F.abs(gap_minutes) > F.lit(tolerance_hours * 60)).select(
+    seconds = F.timestamp_diff("SECOND", F.col("start_ts"), F.col("end_ts"))
+    gap_seconds = F.col("hours") * F.lit(3600) - seconds
+    interval = seconds / F.lit(3600.0)
+    return rows.filter(F.abs(gap_seconds) > F.lit(round(tolerance_hours * 3600, 6))).select(
         "line_no", "order_no", "machine",
         F.col("hours").cast("double").alias("hours"),
         interval.alias("interval_hours"),

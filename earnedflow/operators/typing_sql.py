@@ -17,22 +17,29 @@ def _cleaned(columns) -> str:
     return ",\n       ".join(f"CASE WHEN {c} IN ({TOKENS}) THEN NULL ELSE {c} END AS {c}" for c in columns)
 
 
-# time_entries with every null token read as null
-CLEANED_ENTRIES_CTE = f"""cleaned_entries AS (
+def cleaned_entries_cte(where: str = "") -> str:
+    """time_entries with every null token read as null (optionally only rows meeting ``where``)."""
+    return f"""cleaned_entries AS (
 SELECT line_no, synced_at,
        {_cleaned(ENTRY_COLUMNS)}
-FROM time_entries)"""
+FROM time_entries{' WHERE ' + where if where else ''})"""
 
-# order_plans with every null token read as null
-CLEANED_PLANS_CTE = f"""cleaned_plans AS (
+
+def cleaned_plans_cte(where: str = "") -> str:
+    """order_plans with every null token read as null."""
+    return f"""cleaned_plans AS (
 SELECT line_no, synced_at,
        {_cleaned(PLAN_COLUMNS)}
-FROM order_plans)"""
+FROM order_plans{' WHERE ' + where if where else ''})"""
+
+
+CLEANED_ENTRIES_CTE = cleaned_entries_cte()
+CLEANED_PLANS_CTE = cleaned_plans_cte()
 
 ORDER_OK = "regexp_full_match({c}, '[0-9]{{6}}[A-Za-z]?')"
 
 # the typed log: keyless lines dropped, columns typed, valid orders kept
-TYPED_ENTRIES_CTE = CLEANED_ENTRIES_CTE + f""",
+TYPED_ENTRIES_BODY = f""",
 typed_entries AS (
 SELECT line_no, synced_at, entry_id, order_no,
        coalesce(try_cast(right(stage, 3) AS BIGINT), 0) AS stage,
@@ -51,6 +58,7 @@ FROM (SELECT *, CAST(replace(replace(planned_qty, '.', ''), ',', '.') AS DECIMAL
       FROM cleaned_entries
       WHERE order_no IS NOT NULL AND machine_no IS NOT NULL) k
 WHERE {ORDER_OK.format(c='order_no')})"""
+TYPED_ENTRIES_CTE = CLEANED_ENTRIES_CTE + TYPED_ENTRIES_BODY
 
 
 def _t2(c: str) -> str:
@@ -66,7 +74,7 @@ def _t9(c: str) -> str:
 
 
 # the typed plan
-TYPED_PLANS_CTE = CLEANED_PLANS_CTE + f""",
+TYPED_PLANS_BODY = f""",
 typed_plans AS (
 SELECT line_no, synced_at, order_no, CAST(stage AS BIGINT) AS stage, stage_type, description, order_type,
        {_t2('unit_cost')}, {_t1('planned_setup')}, {_t2('planned_run')},
@@ -76,6 +84,7 @@ SELECT line_no, synced_at, order_no, CAST(stage AS BIGINT) AS stage, stage_type,
        {_t2('budgeted_cost')}
 FROM cleaned_plans
 WHERE order_no IS NOT NULL AND {ORDER_OK.format(c='order_no')})"""
+TYPED_PLANS_CTE = CLEANED_PLANS_CTE + TYPED_PLANS_BODY
 
 PREPARED_ENTRIES_SQL = "WITH " + TYPED_ENTRIES_CTE + """
 SELECT line_no, entry_id, order_no, stage, machine_no, machine, entry_type, operator_no, operator, planned_qty,

@@ -7,6 +7,7 @@ import os
 import pytest
 
 from earnedflow.operators import allocation_sql as A
+from earnedflow.operators import quality_sql as Q
 from earnedflow.operators import typing_sql as TS
 from earnedflow.plans import batch
 from tests.oracle import compare
@@ -34,6 +35,25 @@ CASES = [
     ("operator_month_ranking", batch.operator_month_ranking, A.OPERATOR_MONTH_RANKING_SQL, ["month", "operator"]),
     ("order_credit_summary", batch.order_credit_summary, A.ORDER_CREDIT_SUMMARY_SQL, ["order_no"]),
     ("over_cap_orders", batch.over_cap_orders, A.OVER_CAP_ORDERS_SQL, ["order_no"]),
+    ("report_as_of", batch.report_as_of, A.REPORT_AS_OF_APRIL_SQL, ["business_date", "machine", "shift"]),
+    ("dedupe_time_entries", batch.dedupe_time_entries, Q.DEDUPE_TIME_ENTRIES_SQL, ["line_no"]),
+    ("conflicting_entry_versions", batch.conflicting_entry_versions, Q.CONFLICTING_ENTRY_VERSIONS_SQL, ["entry_id"]),
+    ("distinct_operators", batch.distinct_operators, Q.DISTINCT_OPERATORS_SQL, ["operator"]),
+    ("hours_interval_mismatch", batch.hours_interval_mismatch, Q.HOURS_INTERVAL_MISMATCH_SQL, ["line_no"]),
+    ("late_arrivals", batch.late_arrivals, Q.LATE_ARRIVALS_SQL, ["machine", "month"]),
+    ("duplicate_press_plans", batch.duplicate_press_plans, Q.DUPLICATE_PRESS_PLANS_SQL, ["order_no"]),
+    ("orders_without_plan", batch.orders_without_plan, Q.ORDERS_WITHOUT_PLAN_SQL, ["order_no"]),
+    ("plans_without_entries", batch.plans_without_entries, Q.PLANS_WITHOUT_ENTRIES_SQL, ["order_no"]),
+    ("stage_hours_by_order", batch.stage_hours_by_order, Q.STAGE_HOURS_BY_ORDER_SQL, ["order_no", "stage"]),
+    ("tag_entries_with_shift", batch.tag_entries_with_shift, Q.TAG_ENTRIES_WITH_SHIFT_SQL, ["line_no"]),
+    ("top_orders_by_hours", batch.top_orders_by_hours, Q.TOP_ORDERS_BY_HOURS_SQL, ["order_no"]),
+    ("operator_machine_hours", batch.operator_machine_hours, Q.OPERATOR_MACHINE_HOURS_SQL,
+     ["operator", "machine", "month"]),
+    ("idle_hours_by_stop_code", batch.idle_hours_by_stop_code, Q.IDLE_HOURS_BY_STOP_CODE_SQL,
+     ["machine", "month", "stop_code"]),
+    ("hours_by_entry_type_daily", batch.hours_by_entry_type_daily, Q.HOURS_BY_ENTRY_TYPE_DAILY_SQL,
+     ["machine", "business_date", "entry_type"]),
+    ("label_variants", batch.label_variants, Q.LABEL_VARIANTS_SQL, ["column_name", "value"]),
 ]
 
 
