@@ -303,6 +303,23 @@ def approx_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return quality.approx_duration_quantiles(_typed(spark, folder))
 
 
+# planning analytics
+
+def setup_hours_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out accuracy of a setup-hours model trained on the plan, against the planned setup."""
+    from earnedflow.operators import analytics
+
+    _, metrics = analytics.setup_hours_model(TY.type_plans(tables.read_order_plans(spark, folder)))
+    return metrics
+
+
+def earned_hours_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-end forecast of each machine's earned and target hours."""
+    from earnedflow.operators import analytics
+
+    return analytics.earned_hours_forecast(reports.mtd_machine(load_inputs(spark, folder)))
+
+
 # privacy
 
 def pseudonymize_operators(spark: SparkSession, folder: str, salt: str = "plant-salt", out_path: str | None = None) -> DataFrame:
