@@ -11,14 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ALIAS_PREFIX = "op-"
+ALIAS_PREFIX = "#"
 
 
-def operator_alias(name, salt: str, digits: int = 24):
-    """A salted alias: 'op-' and hex digits of SHA-256(salt, name); null for a null name."""
+def operator_alias(name, salt: str):
+    """A salted alias: '#' and the decimal value of 60 bits of SHA-256(salt, name); null for a null name.
+
+    An alias holds only '#' and digits, so it never equals or contains a name
+    with a letter in it.
+    """
     c = F.col(name) if isinstance(name, str) else name
     digest = F.sha2(F.concat(F.lit(salt), F.lit("\u0000"), c), 256)
-    return F.when(c.isNotNull(), F.concat(F.lit(ALIAS_PREFIX), F.substring(digest, 1, digits)))
+    number = F.conv(F.substring(digest, 1, 15), 16, 10)
+    return F.when(c.isNotNull(), F.concat(F.lit(ALIAS_PREFIX), F.lpad(number, 19, "0")))
 
 
 def pseudonymize_operators(cleaned: DataFrame, salt: str) -> DataFrame:
