@@ -22,9 +22,19 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def null_tokens(c, tokens=NULL_TOKENS) -> Column:
-    """The value, or null when it equals one of the exporter's null tokens."""
-    c = _col(c)
+    """The value, or null when it equals one of the exporter's null tokens.
+
+    A column name becomes one SQL expression (a single call into the JVM, an
+    IN-list Catalyst turns into a hash-set lookup).
+    """
+    if isinstance(c, str):
+        name = "`" + c.replace("`", "``") + "`"
+        return F.expr(f"CASE WHEN {name} IN ({', '.join(_sql_text(t) for t in tokens)}) THEN NULL ELSE {name} END")
     return F.when(~c.isin(*tokens), c)
 
 

@@ -143,8 +143,7 @@ def earned_detail(
         .alias("run_total_rounded"),
     ).filter(F.col("is_work")).drop("group_planned_qty", "is_work")
 
-    actual_setup = F.col("actual_setup_dec").cast("double")
-    actual_run = F.col("actual_run_dec").cast("double")
+    # quantities and the scaled run credit
     single = F.col("group_count") < 2
     capped = F.when(
         F.col("order_planned_qty").isNotNull(),
@@ -152,49 +151,47 @@ def earned_detail(
     )
     g = g.select(
         "*",
-        actual_setup.alias("actual_setup"),
-        actual_run.alias("actual_run"),
+        F.col("actual_setup_dec").cast("double").alias("actual_setup"),
+        F.col("actual_run_dec").cast("double").alias("actual_run"),
         capped.alias("capped_qty"),
-    ).withColumn(
-        "adjusted_run", F.try_divide(F.col("capped_qty") * F.col("planned_run"), F.col("order_planned_qty"))
     )
-    g = g.withColumn(
-        "earned_setup",
-        F.when(single, F.col("planned_setup")).otherwise(
-            F.try_divide(F.col("planned_setup"), F.col("setup_total")) * F.col("actual_setup")
-        ),
-    ).withColumn(
-        "earned_run",
-        F.when(single, F.col("adjusted_run")).otherwise(
-            F.try_divide(F.col("adjusted_run"), F.col("run_total")) * F.col("actual_run")
-        ),
+    g = g.select("*", F.try_divide(F.col("capped_qty") * F.col("planned_run"), F.col("order_planned_qty"))
+                 .alias("adjusted_run"))
+    # shares of the planned credit by logged hours, then the first rounding of every measure
+    earned_setup = F.when(single, F.col("planned_setup")).otherwise(
+        F.try_divide(F.col("planned_setup"), F.col("setup_total")) * F.col("actual_setup")
     )
-    # first rounding: every measure to three places
-    for c in ("planned_setup", "planned_run", "actual_setup", "actual_run", "capped_qty", "adjusted_run",
-              "earned_setup", "earned_run"):
-        g = g.withColumn(c, r(c))
-    g = g.withColumn(
-        "earned_total", F.coalesce(F.col("earned_setup"), F.lit(0.0)) + F.coalesce(F.col("earned_run"), F.lit(0.0))
+    earned_run = F.when(single, F.col("adjusted_run")).otherwise(
+        F.try_divide(F.col("adjusted_run"), F.col("run_total")) * F.col("actual_run")
+    )
+    rounded = ("planned_setup", "planned_run", "actual_setup", "actual_run", "capped_qty", "adjusted_run")
+    keep = [c for c in g.columns if c not in rounded]
+    g = g.select(*keep, *[r(c).alias(c) for c in rounded], r(earned_setup).alias("earned_setup"),
+                 r(earned_run).alias("earned_run"))
+    # targets share the unscaled planned hours by the rounded logged hours; second rounding
+    target_setup = F.col("planned_setup") * F.try_divide(F.col("actual_setup"), F.col("setup_total_rounded"))
+    target_run = F.col("planned_run") * F.try_divide(F.col("actual_run"), F.col("run_total_rounded"))
+    g = g.select("*", target_setup.alias("__ts"), target_run.alias("__tr"))
+    earned_total = F.coalesce(F.col("earned_setup"), F.lit(0.0)) + F.coalesce(F.col("earned_run"), F.lit(0.0))
+    g = g.filter(F.col("order_produced_qty") > 0).select(
+        "*",
+        r(earned_total).alias("earned_total"),
+        r("__ts").alias("target_setup"),
+        r("__tr").alias("target_run"),
+        r(F.col("__ts") + F.col("__tr")).alias("target_total"),
+        D.business_date("end_ts", rules).alias("business_date"),
     )
-    # targets share the unscaled planned hours by the rounded logged hours
-    g = g.withColumn(
-        "target_setup", F.col("planned_setup") * F.try_divide(F.col("actual_setup"), F.col("setup_total_rounded"))
-    ).withColumn(
-        "target_run", F.col("planned_run") * F.try_divide(F.col("actual_run"), F.col("run_total_rounded"))
-    ).withColumn("target_total", F.col("target_setup") + F.col("target_run"))
-    # second rounding
-    for c in ("earned_total", "target_setup", "target_run", "target_total"):
-        g = g.withColumn(c, r(c))
-
-    g = g.filter(F.col("order_produced_qty") > 0).withColumn("business_date", D.business_date("end_ts", rules))
     if shift_rule == "start":
-        g = g.withColumn("minutes_since_boundary", D.minutes_since_boundary("end_ts", rules)).withColumn(
-            "shift", D.shift_by_start("start_ts", rules)
+        g = g.select(
+            "*",
+            D.minutes_since_boundary("end_ts", rules).alias("minutes_since_boundary"),
+            D.shift_by_start("start_ts", rules).alias("shift"),
         )
         return g.select(*DETAIL_COLUMNS)
     if shift_rule == "short_run":
-        g = g.withColumn("duration_minutes", D.duration_minutes("start_ts", "end_ts")).withColumn(
-            "shift", D.short_run_shift("start_ts", "duration_minutes", rules)
+        duration = D.duration_minutes("start_ts", "end_ts")
+        g = g.select("*", duration.alias("duration_minutes")).select(
+            "*", D.short_run_shift("start_ts", "duration_minutes", rules).alias("shift")
         )
         cols = [c for c in DETAIL_COLUMNS if c != "minutes_since_boundary"]
         return g.select(*cols[:-1], "duration_minutes", "shift")

@@ -106,13 +106,17 @@ def report_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
 
 # refresh and publishing
 
+# stored order of the published report: by machine, then date, then shift
+REPORT_ORDER = ("machine", "business_date", "shift")
+
+
 def refresh_report(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
     """Type both exports, compute the month-to-date report and replace the published table.
 
     Returns the published table read back, with business_date as a date.
     """
     table_path = table_path or run_folder(spark, "published_report")
-    publish.publish_overwrite(reports.mtd_shift(load_inputs(spark, folder)), table_path)
+    publish.publish_overwrite(reports.mtd_shift(load_inputs(spark, folder)), table_path, REPORT_ORDER)
     back = publish.read_published(spark, table_path)
     return back.withColumn("business_date", F.to_date("business_date")).select(*rollups.MTD_SHIFT_COLUMNS)
 
