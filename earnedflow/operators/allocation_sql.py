@@ -217,3 +217,27 @@ FROM (SELECT order_no, max(order_planned_qty) AS order_planned_qty, max(order_pr
 WHERE order_planned_qty IS NOT NULL AND order_produced_qty > order_planned_qty * CAST(1.10 AS DOUBLE)"""
 
 REPORT_AS_OF_APRIL_SQL = mtd_ctes("2024-04-01 00:00:00") + "\nSELECT * FROM mtd_shift"
+
+PUBLISH_OVERWRITE_SQL = mtd_ctes() + """
+SELECT CAST(business_date AS TIMESTAMP) AS business_date, machine, earned, earned_mtd, target, target_mtd, shift
+FROM mtd_shift"""
+
+PUBLISH_MONTH_PARTITIONS_SQL = mtd_ctes() + """
+SELECT CAST(date_trunc('month', business_date) AS DATE) AS month, * FROM mtd_shift"""
+
+
+def _as_of(t: str, before: str) -> str:
+    """The report as of ``t``, for days before the date of ``before``."""
+    return "(" + mtd_ctes(t) + f"\nSELECT * FROM mtd_shift WHERE business_date < CAST(TIMESTAMP '{before}' AS DATE))"
+
+
+REPORT_CHANGES_APRIL_TO_MAY_SQL = f"""
+SELECT coalesce(o.business_date, n.business_date) AS business_date,
+       CASE WHEN o.business_date IS NOT NULL THEN o.machine ELSE n.machine END AS machine,
+       coalesce(o.shift, n.shift) AS shift,
+       o.earned AS earned_before, n.earned AS earned_after, o.target AS target_before, n.target AS target_after
+FROM {_as_of('2024-04-01 00:00:00', '2024-04-01 00:00:00')} o
+FULL OUTER JOIN {_as_of('2024-05-01 00:00:00', '2024-04-01 00:00:00')} n
+  ON o.business_date = n.business_date AND o.machine IS NOT DISTINCT FROM n.machine AND o.shift = n.shift
+WHERE o.business_date IS NULL OR n.business_date IS NULL
+   OR abs(o.earned - n.earned) > 0.0005 OR abs(o.target - n.target) > 0.0005"""

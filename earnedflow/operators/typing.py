@@ -20,9 +20,7 @@ from earnedflow.schemas import ENTRY_COLUMNS, PLAN_COLUMNS
 def map_null_tokens(df: DataFrame, columns, rules: PlantRules = DEFAULT_RULES) -> DataFrame:
     """Every value equal to a null token becomes null, in the given text columns."""
     cols = set(columns)
-    return df.select(*[
-        P.null_tokens(F.col(c), rules.null_tokens).alias(c) if c in cols else F.col(c) for c in df.columns
-    ])
+    return df.select(*[P.null_tokens(c, rules.null_tokens).alias(c) if c in cols else F.col(c) for c in df.columns])
 
 
 # strict typing rules of the log: column -> (rule name, lenient typing function)
@@ -153,14 +151,14 @@ AUDITED_ENTRY_COLUMNS = (
     ("planned_qty", "T4"), ("avg_output", "T5"), ("stage", "T6"), ("start_ts", "T8"), ("end_ts", "T8"),
 )
 
-_LENIENT_RULES = {
-    "T1": P.try_decimal_comma,
-    "T2": P.try_grouped_decimal,
-    "T3": P.try_grouped_int,
-    "T4": P.try_integral_decimal,
-    "T5": P.lenient_int,
-    "T6": P.try_stage_suffix,
-    "T8": P.timestamp_dmy_hm,
+_LENIENT_SQL = {
+    "T1": P.decimal_comma_sql,
+    "T2": P.grouped_decimal_sql,
+    "T3": P.grouped_int_sql,
+    "T4": P.integral_decimal_sql,
+    "T5": P.grouped_int_sql,
+    "T6": P.stage_suffix_sql,
+    "T8": P.timestamp_sql,
 }
 
 
@@ -172,10 +170,10 @@ def raw_value_audit(raw: DataFrame, rules: PlantRules = DEFAULT_RULES) -> DataFr
     """
     aggs = []
     for c, rule in AUDITED_ENTRY_COLUMNS:
-        value = P.null_tokens(F.col(c), rules.null_tokens)
-        typed = _LENIENT_RULES[rule](value)
-        aggs.append(F.count_if(value.isNull()).alias(f"{c}__null"))
-        aggs.append(F.count_if(value.isNotNull() & typed.isNull()).alias(f"{c}__rejected"))
+        value = P.null_tokens_sql(P.ref(c), rules.null_tokens)
+        typed = _LENIENT_SQL[rule](f"({value})")
+        aggs.append(F.expr(f"count_if(({value}) IS NULL)").alias(f"{c}__null"))
+        aggs.append(F.expr(f"count_if(({value}) IS NOT NULL AND ({typed}) IS NULL)").alias(f"{c}__rejected"))
     wide = raw.agg(*aggs)
     rows = F.explode(F.array(*[
         F.struct(

@@ -36,6 +36,11 @@ CASES = [
     ("order_credit_summary", batch.order_credit_summary, A.ORDER_CREDIT_SUMMARY_SQL, ["order_no"]),
     ("over_cap_orders", batch.over_cap_orders, A.OVER_CAP_ORDERS_SQL, ["order_no"]),
     ("report_as_of", batch.report_as_of, A.REPORT_AS_OF_APRIL_SQL, ["business_date", "machine", "shift"]),
+    ("report_changes_between", batch.report_changes_between, A.REPORT_CHANGES_APRIL_TO_MAY_SQL,
+     ["business_date", "machine", "shift"]),
+    ("publish_overwrite", batch.publish_overwrite, A.PUBLISH_OVERWRITE_SQL, ["business_date", "machine", "shift"]),
+    ("publish_month_partitions", batch.publish_month_partitions, A.PUBLISH_MONTH_PARTITIONS_SQL,
+     ["business_date", "machine", "shift"]),
     ("dedupe_time_entries", batch.dedupe_time_entries, Q.DEDUPE_TIME_ENTRIES_SQL, ["line_no"]),
     ("conflicting_entry_versions", batch.conflicting_entry_versions, Q.CONFLICTING_ENTRY_VERSIONS_SQL, ["entry_id"]),
     ("distinct_operators", batch.distinct_operators, Q.DISTINCT_OPERATORS_SQL, ["operator"]),
