@@ -24,10 +24,11 @@ class PlantRules:
     press_stage: int = 201
     # plan status of a completed stage
     completed_status: str = "Concluído"
-    # entry types: setup, run and idle
+    # entry types: setup, run, idle and maintenance
     setup_type: str = "Acerto"
     run_type: str = "Produção"
     idle_type: str = "Ocioso"
+    maintenance_type: str = "Manutenção"
     # a work order is six ASCII digits with an optional letter suffix
     order_pattern: str = r"^[0-9]{6}[A-Za-z]?\z"
     # credited quantity is capped at this multiple of the planned quantity

@@ -327,3 +327,23 @@ def report_consistency_check(
         ).alias("violations")
     ).select(F.lit("run_shares").alias("check"), "violations")
     return month_end.unionByName(shift_vs_operator).unionByName(cap).unionByName(run_shares)
+
+
+def machine_utilization_daily(typed: DataFrame, rules: PlantRules = DEFAULT_RULES) -> DataFrame:
+    """Per machine and business day: logged hours by activity and the share of each in the day's total.
+
+    Setup, run, idle and maintenance are the exact entry types; any other or
+    missing type counts as ``other_hours``.  Shares are null on a day with no hours.
+    """
+    maintenance = rules.maintenance_type
+    t = F.col("entry_type")
+    rows = typed.filter(F.col("end_ts").isNotNull() & F.col("machine").isNotNull())
+    known = [("setup_hours", rules.setup_type), ("run_hours", rules.run_type),
+             ("idle_hours", rules.idle_type), ("maintenance_hours", maintenance)]
+    sums = [_hours_sum(F.when(t == F.lit(v), F.col("hours"))).alias(n) for n, v in known]
+    other = _hours_sum(F.when(~t.isin(*[v for _, v in known]) | t.isNull(), F.col("hours"))).alias("other_hours")
+    day = rows.groupBy("machine", D.business_date("end_ts", rules).alias("business_date")).agg(
+        *sums, other, _hours_sum().alias("total_hours"), F.count(F.lit(1)).alias("lines")
+    )
+    shares = [F.try_divide(F.col(n), F.col("total_hours")).alias(n.replace("_hours", "_share")) for n, _ in known]
+    return day.select("*", *shares)

@@ -142,3 +142,17 @@ SELECT line_no, order_no, machine, CAST(date_trunc('month', {_BUSINESS_DATE}) AS
 FROM typed_entries
 WHERE end_ts IS NOT NULL
   AND synced_at > date_trunc('month', {_BUSINESS_DATE}) + INTERVAL 1 MONTH + INTERVAL 24 HOUR"""
+
+MACHINE_UTILIZATION_DAILY_SQL = "WITH " + TYPED_ENTRIES_CTE + f"""
+SELECT *, setup_hours / nullif(total_hours, 0) AS setup_share, run_hours / nullif(total_hours, 0) AS run_share,
+       idle_hours / nullif(total_hours, 0) AS idle_share,
+       maintenance_hours / nullif(total_hours, 0) AS maintenance_share
+FROM (SELECT machine, {_BUSINESS_DATE} AS business_date,
+             coalesce(CAST(sum(hours) FILTER (WHERE entry_type = 'Acerto') AS DOUBLE), 0) AS setup_hours,
+             coalesce(CAST(sum(hours) FILTER (WHERE entry_type = 'Produção') AS DOUBLE), 0) AS run_hours,
+             coalesce(CAST(sum(hours) FILTER (WHERE entry_type = 'Ocioso') AS DOUBLE), 0) AS idle_hours,
+             coalesce(CAST(sum(hours) FILTER (WHERE entry_type = 'Manutenção') AS DOUBLE), 0) AS maintenance_hours,
+             coalesce(CAST(sum(hours) FILTER (WHERE entry_type IS NULL OR entry_type NOT IN
+                  ('Acerto', 'Produção', 'Ocioso', 'Manutenção')) AS DOUBLE), 0) AS other_hours,
+             coalesce(CAST(sum(hours) AS DOUBLE), 0) AS total_hours, count(*) AS lines
+      FROM typed_entries WHERE end_ts IS NOT NULL AND machine IS NOT NULL GROUP BY 1, 2)"""

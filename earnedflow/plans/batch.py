@@ -299,6 +299,10 @@ def hours_by_entry_type_daily(spark: SparkSession, folder: str) -> DataFrame:
     return quality.hours_by_entry_type_daily(_typed(spark, folder))
 
 
+def machine_utilization_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.machine_utilization_daily(_typed(spark, folder))
+
+
 def approx_distinct_operators(spark: SparkSession, folder: str) -> DataFrame:
     return quality.approx_distinct_operators(_typed(spark, folder))
 

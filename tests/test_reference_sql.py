@@ -59,6 +59,8 @@ CASES = [
     ("hours_by_entry_type_daily", batch.hours_by_entry_type_daily, Q.HOURS_BY_ENTRY_TYPE_DAILY_SQL,
      ["machine", "business_date", "entry_type"]),
     ("label_variants", batch.label_variants, Q.LABEL_VARIANTS_SQL, ["column_name", "value"]),
+    ("machine_utilization_daily", batch.machine_utilization_daily, Q.MACHINE_UTILIZATION_DAILY_SQL,
+     ["machine", "business_date"]),
 ]
 
 
