@@ -2,6 +2,8 @@
 
 The plant has three day boundaries: midnight groups work by calendar date,
 06:00/14:00/22:00 start the shifts, and 06:35 closes the business day.
+Each rule is Spark SQL text over an input expression (``*_sql``) and a Column
+function taking a column name or a Spark SQL expression.
 """
 
 from __future__ import annotations
@@ -10,82 +12,90 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from earnedflow.config import DEFAULT_RULES, PlantRules
+from earnedflow.functions.parsing import ref, sql_text
 
 
-def _col(c) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def seconds_of_day_sql(x: str) -> str:
+    return f"(hour({x}) * 3600 + minute({x}) * 60 + second({x}))"
 
 
-def seconds_of_day(ts) -> Column:
+def business_date_sql(x: str, rules: PlantRules = DEFAULT_RULES) -> str:
+    cutoff = rules.business_day_cutoff_minutes * 60
+    return f"CASE WHEN {seconds_of_day_sql(x)} < {cutoff} THEN date_sub(to_date({x}), 1) ELSE to_date({x}) END"
+
+
+def shift_by_start_sql(x: str, rules: PlantRules = DEFAULT_RULES) -> str:
+    t = seconds_of_day_sql(x)
+    s1, s2, s3 = (m * 60 for m in rules.shift_start_minutes)
+    l1, l2, l3 = (sql_text(v) for v in rules.shift_labels)
+    return (f"CASE WHEN {x} IS NULL THEN {sql_text(rules.no_shift_label)} "
+            f"WHEN {t} >= {s1} AND {t} < {s2} THEN {l1} WHEN {t} >= {s2} AND {t} < {s3} THEN {l2} ELSE {l3} END")
+
+
+def duration_minutes_sql(start: str, end: str) -> str:
+    return f"(timestampdiff(SECOND, {start}, {end}) / 60.0D)"
+
+
+def short_run_shift_sql(start: str, minutes: str, rules: PlantRules = DEFAULT_RULES) -> str:
+    t = seconds_of_day_sql(start)
+    short = f"{minutes} <= {float(rules.short_run_minutes)}D"
+    s1, s2, s3 = (m * 60 for m in rules.shift_start_minutes)
+    l1, l2, l3 = (sql_text(v) for v in rules.shift_labels)
+    return (f"CASE WHEN {short} AND {t} < {s1} THEN {l3} WHEN {short} AND {t} < {s2} THEN {l1} "
+            f"WHEN {short} AND {t} < {s3} THEN {l2} ELSE {sql_text(rules.no_shift_label)} END")
+
+
+def minutes_since_boundary_sql(x: str, rules: PlantRules = DEFAULT_RULES) -> str:
+    t = seconds_of_day_sql(x)
+    s1, s2, s3 = (m * 60 for m in rules.shift_start_minutes)
+    return (f"CASE WHEN {x} IS NULL THEN CAST(NULL AS DOUBLE) WHEN {t} >= {s3} THEN ({t} - {s3}) / 60.0D "
+            f"WHEN {t} >= {s2} THEN ({t} - {s2}) / 60.0D WHEN {t} >= {s1} THEN ({t} - {s1}) / 60.0D ELSE 0.0D END")
+
+
+def month_start_sql(x: str) -> str:
+    return f"trunc({x}, 'MM')"
+
+
+def seconds_of_day(ts: str) -> Column:
     """Seconds since midnight of a timestamp."""
-    ts = _col(ts)
-    return F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+    return F.expr(seconds_of_day_sql(ref(ts)))
 
 
-def calendar_date(ts) -> Column:
+def calendar_date(ts: str) -> Column:
     """D1: the calendar date of a timestamp."""
-    return F.to_date(_col(ts))
+    return F.expr(f"to_date({ref(ts)})")
 
 
-def business_date(ts, rules: PlantRules = DEFAULT_RULES) -> Column:
+def business_date(ts: str, rules: PlantRules = DEFAULT_RULES) -> Column:
     """D2: work ending before the cutoff (06:35) belongs to the previous day; null stays null."""
-    ts = _col(ts)
-    d = F.to_date(ts)
-    return F.when(seconds_of_day(ts) < rules.business_day_cutoff_minutes * 60, F.date_sub(d, 1)).otherwise(d)
+    return F.expr(business_date_sql(ref(ts), rules))
 
 
-def shift_by_start(start, rules: PlantRules = DEFAULT_RULES) -> Column:
+def shift_by_start(start: str, rules: PlantRules = DEFAULT_RULES) -> Column:
     """D3: shift of a start time: [06:00, 14:00) first, [14:00, 22:00) second, else third."""
-    start = _col(start)
-    t = seconds_of_day(start)
-    s1, s2, s3 = (m * 60 for m in rules.shift_start_minutes)
-    l1, l2, l3 = rules.shift_labels
-    return (
-        F.when(start.isNull(), F.lit(rules.no_shift_label))
-        .when((t >= s1) & (t < s2), F.lit(l1))
-        .when((t >= s2) & (t < s3), F.lit(l2))
-        .otherwise(F.lit(l3))
-    )
+    return F.expr(shift_by_start_sql(ref(start), rules))
 
 
-def duration_minutes(start, end) -> Column:
+def duration_minutes(start: str, end: str) -> Column:
     """D6: end minus start in minutes; negative when the end is before the start."""
-    return F.timestamp_diff("SECOND", _col(start), _col(end)) / F.lit(60.0)
+    return F.expr(duration_minutes_sql(ref(start), ref(end)))
 
 
-def short_run_shift(start, minutes, rules: PlantRules = DEFAULT_RULES) -> Column:
+def short_run_shift(start: str, minutes: str, rules: PlantRules = DEFAULT_RULES) -> Column:
     """D4: only groups of at most 30 minutes get a shift, by start before 06:00, 14:00, 22:00."""
-    t = seconds_of_day(_col(start))
-    short = _col(minutes) <= F.lit(rules.short_run_minutes)
-    s1, s2, s3 = (m * 60 for m in rules.shift_start_minutes)
-    l1, l2, l3 = rules.shift_labels
-    return (
-        F.when(short & (t < s1), F.lit(l3))
-        .when(short & (t < s2), F.lit(l1))
-        .when(short & (t < s3), F.lit(l2))
-        .otherwise(F.lit(rules.no_shift_label))
-    )
+    return F.expr(short_run_shift_sql(ref(start), ref(minutes), rules))
 
 
-def minutes_since_boundary(end, rules: PlantRules = DEFAULT_RULES) -> Column:
+def minutes_since_boundary(end: str, rules: PlantRules = DEFAULT_RULES) -> Column:
     """D5: minutes from the latest shift start on the end's own date; 0 before the first."""
-    end = _col(end)
-    t = seconds_of_day(end)
-    s1, s2, s3 = (m * 60 for m in rules.shift_start_minutes)
-    return (
-        F.when(end.isNull(), F.lit(None).cast("double"))
-        .when(t >= s3, (t - s3) / F.lit(60.0))
-        .when(t >= s2, (t - s2) / F.lit(60.0))
-        .when(t >= s1, (t - s1) / F.lit(60.0))
-        .otherwise(F.lit(0.0))
-    )
+    return F.expr(minutes_since_boundary_sql(ref(end), rules))
 
 
-def month_start(d) -> Column:
+def month_start(d: str) -> Column:
     """D7: the first day of a date's month."""
-    return F.trunc(_col(d), "month")
+    return F.expr(month_start_sql(ref(d)))
 
 
-def iso_midnight(d) -> Column:
+def iso_midnight(d: str) -> Column:
     """D9: a date as ISO text at midnight, 'yyyy-MM-ddT00:00:00'."""
-    return F.date_format(_col(d), "yyyy-MM-dd'T'HH:mm:ss")
+    return F.expr(f"date_format({ref(d)}, \"yyyy-MM-dd'T'HH:mm:ss\")")

@@ -25,12 +25,13 @@ method does: its logged hours are multiplied by the number of plans.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earnedflow.config import DEFAULT_RULES, PlantRules
 from earnedflow.functions import timeofday as D
-from earnedflow.functions.numeric import round_half_even
+from earnedflow.functions.numeric import round_half_even_sql
+from earnedflow.functions.parsing import sql_text
 
 DETAIL_COLUMNS = (
     "order_no", "operator", "calc_date", "machine", "start_ts", "end_ts", "planned_setup", "planned_run",
@@ -72,21 +73,21 @@ def line_groups(typed_entries: DataFrame, stage: int, rules: PlantRules = DEFAUL
     an end time fall in groups with a null key, which count only towards the
     planned quantity.
     """
-    t = F.col("entry_type")
-    work = (F.col("stage") == F.lit(stage)) & ~t.eqNullSafe(F.lit(rules.idle_type))
-
-    def when_work(c):
-        return F.when(work, F.col(c))
-
+    work = f"(stage = {int(stage)} AND NOT (entry_type <=> {sql_text(rules.idle_type)}))"
+    setup = f"({work} AND entry_type = {sql_text(rules.setup_type)})"
+    run = f"({work} AND entry_type = {sql_text(rules.run_type)})"
+    aggs = {
+        "group_planned_qty": "max(planned_qty)",
+        "work_lines": f"count_if({work})",
+        "machine": f"min(CASE WHEN {work} AND machine IS NOT NULL THEN struct(line_no, machine) END).machine",
+        "start_ts": f"max(CASE WHEN {work} THEN start_ts END)",
+        "end_ts": f"max(CASE WHEN {work} THEN end_ts END)",
+        "produced_qty": f"max(CASE WHEN {work} THEN produced_qty END)",
+        "setup_hours": f"coalesce(sum(CASE WHEN {setup} THEN hours END), 0)",
+        "run_hours": f"coalesce(sum(CASE WHEN {run} THEN hours END), 0)",
+    }
     return typed_entries.groupBy("order_no", "operator", D.calendar_date("end_ts").alias("calc_date")).agg(
-        F.max("planned_qty").alias("group_planned_qty"),
-        F.count_if(work).alias("work_lines"),
-        F.min(F.when(work & F.col("machine").isNotNull(), F.struct("line_no", "machine")))["machine"].alias("machine"),
-        F.max(when_work("start_ts")).alias("start_ts"),
-        F.max(when_work("end_ts")).alias("end_ts"),
-        F.max(when_work("produced_qty")).alias("produced_qty"),
-        F.coalesce(F.sum(F.when(work & (t == F.lit(rules.setup_type)), F.col("hours"))), F.lit(0)).alias("setup_hours"),
-        F.coalesce(F.sum(F.when(work & (t == F.lit(rules.run_type)), F.col("hours"))), F.lit(0)).alias("run_hours"),
+        *[F.expr(e).alias(n) for n, e in aggs.items()]
     )
 
 
@@ -106,9 +107,6 @@ def earned_detail(
     """
     stage = rules.press_stage if stage is None else stage
 
-    def r(c):
-        return round_half_even(c, rules.decimals)
-
     groups = line_groups(typed_entries, stage, rules).join(
         completed_plan_values(typed_plans, stage, rules), "order_no", "inner"
     )
@@ -123,76 +121,69 @@ def earned_detail(
         (F.col("run_hours") * F.col("plan_count")).alias("actual_run_dec"),
     )
 
-    def over_work(c):
-        return F.when(F.col("is_work"), F.col(c) if isinstance(c, str) else c)
-
     # Order totals over the order's groups.  The window partitions hold one
     # order's (operator, day) groups, already collapsed from its lines, so even
     # a standing order's partition is bounded by operators x days.
-    order = Window.partitionBy("order_no")
-    g = groups.select(
-        "*",
-        F.max("group_planned_qty").over(order).alias("order_planned_qty"),
-        F.coalesce(F.sum(over_work("produced_qty")).over(order), F.lit(0)).alias("order_produced_qty"),
-        F.count(over_work(F.lit(1))).over(order).alias("group_count"),
-        F.sum(over_work("actual_setup_dec")).over(order).cast("double").alias("setup_total"),
-        F.sum(over_work("actual_run_dec")).over(order).cast("double").alias("run_total"),
-        F.sum(over_work(F.bround("actual_setup_dec", rules.decimals))).over(order).cast("double")
-        .alias("setup_total_rounded"),
-        F.sum(over_work(F.bround("actual_run_dec", rules.decimals))).over(order).cast("double")
-        .alias("run_total_rounded"),
-    ).filter(F.col("is_work")).drop("group_planned_qty", "is_work")
+    d = rules.decimals
+    over = "OVER (PARTITION BY order_no)"
+    totals = {
+        "order_planned_qty": f"max(group_planned_qty) {over}",
+        "order_produced_qty": f"coalesce(sum(CASE WHEN is_work THEN produced_qty END) {over}, 0)",
+        "group_count": f"count(CASE WHEN is_work THEN 1 END) {over}",
+        "setup_total": f"CAST(sum(CASE WHEN is_work THEN actual_setup_dec END) {over} AS DOUBLE)",
+        "run_total": f"CAST(sum(CASE WHEN is_work THEN actual_run_dec END) {over} AS DOUBLE)",
+        "setup_total_rounded": f"CAST(sum(CASE WHEN is_work THEN bround(actual_setup_dec, {d}) END) {over} AS DOUBLE)",
+        "run_total_rounded": f"CAST(sum(CASE WHEN is_work THEN bround(actual_run_dec, {d}) END) {over} AS DOUBLE)",
+    }
+    g = groups.select("*", *[F.expr(e).alias(n) for n, e in totals.items()])
+    g = g.filter("is_work").drop("group_planned_qty", "is_work")
+
+    def r(x):
+        return round_half_even_sql(x, d)
 
     # quantities and the scaled run credit
-    single = F.col("group_count") < 2
-    capped = F.when(
-        F.col("order_planned_qty").isNotNull(),
-        F.least(F.col("order_produced_qty").cast("double"), F.col("order_planned_qty") * F.lit(rules.quantity_cap)),
-    )
-    g = g.select(
+    cap = f"{float(rules.quantity_cap)!r}D"
+    g = g.selectExpr(
         "*",
-        F.col("actual_setup_dec").cast("double").alias("actual_setup"),
-        F.col("actual_run_dec").cast("double").alias("actual_run"),
-        capped.alias("capped_qty"),
+        "CAST(actual_setup_dec AS DOUBLE) AS actual_setup",
+        "CAST(actual_run_dec AS DOUBLE) AS actual_run",
+        "CASE WHEN order_planned_qty IS NOT NULL THEN "
+        f"least(CAST(order_produced_qty AS DOUBLE), order_planned_qty * {cap}) END AS capped_qty",
     )
-    g = g.select("*", F.try_divide(F.col("capped_qty") * F.col("planned_run"), F.col("order_planned_qty"))
-                 .alias("adjusted_run"))
+    g = g.selectExpr("*", "try_divide(capped_qty * planned_run, order_planned_qty) AS adjusted_run")
     # shares of the planned credit by logged hours, then the first rounding of every measure
-    earned_setup = F.when(single, F.col("planned_setup")).otherwise(
-        F.try_divide(F.col("planned_setup"), F.col("setup_total")) * F.col("actual_setup")
-    )
-    earned_run = F.when(single, F.col("adjusted_run")).otherwise(
-        F.try_divide(F.col("adjusted_run"), F.col("run_total")) * F.col("actual_run")
-    )
+    earned_setup = ("CASE WHEN group_count < 2 THEN planned_setup "
+                    "ELSE try_divide(planned_setup, setup_total) * actual_setup END")
+    earned_run = ("CASE WHEN group_count < 2 THEN adjusted_run "
+                  "ELSE try_divide(adjusted_run, run_total) * actual_run END")
     rounded = ("planned_setup", "planned_run", "actual_setup", "actual_run", "capped_qty", "adjusted_run")
     keep = [c for c in g.columns if c not in rounded]
-    g = g.select(*keep, *[r(c).alias(c) for c in rounded], r(earned_setup).alias("earned_setup"),
-                 r(earned_run).alias("earned_run"))
+    g = g.selectExpr(*keep, *[f"{r(c)} AS {c}" for c in rounded], f"{r(earned_setup)} AS earned_setup",
+                     f"{r(earned_run)} AS earned_run")
     # targets share the unscaled planned hours by the rounded logged hours; second rounding
-    target_setup = F.col("planned_setup") * F.try_divide(F.col("actual_setup"), F.col("setup_total_rounded"))
-    target_run = F.col("planned_run") * F.try_divide(F.col("actual_run"), F.col("run_total_rounded"))
-    g = g.select("*", target_setup.alias("__ts"), target_run.alias("__tr"))
-    earned_total = F.coalesce(F.col("earned_setup"), F.lit(0.0)) + F.coalesce(F.col("earned_run"), F.lit(0.0))
-    g = g.filter(F.col("order_produced_qty") > 0).select(
+    g = g.selectExpr(
         "*",
-        r(earned_total).alias("earned_total"),
-        r("__ts").alias("target_setup"),
-        r("__tr").alias("target_run"),
-        r(F.col("__ts") + F.col("__tr")).alias("target_total"),
-        D.business_date("end_ts", rules).alias("business_date"),
+        "planned_setup * try_divide(actual_setup, setup_total_rounded) AS __ts",
+        "planned_run * try_divide(actual_run, run_total_rounded) AS __tr",
+    )
+    g = g.filter("order_produced_qty > 0").selectExpr(
+        "*",
+        f"{r('coalesce(earned_setup, 0.0D) + coalesce(earned_run, 0.0D)')} AS earned_total",
+        f"{r('__ts')} AS target_setup",
+        f"{r('__tr')} AS target_run",
+        f"{r('__ts + __tr')} AS target_total",
+        f"{D.business_date_sql('end_ts', rules)} AS business_date",
     )
     if shift_rule == "start":
-        g = g.select(
+        g = g.selectExpr(
             "*",
-            D.minutes_since_boundary("end_ts", rules).alias("minutes_since_boundary"),
-            D.shift_by_start("start_ts", rules).alias("shift"),
+            f"{D.minutes_since_boundary_sql('end_ts', rules)} AS minutes_since_boundary",
+            f"{D.shift_by_start_sql('start_ts', rules)} AS shift",
         )
         return g.select(*DETAIL_COLUMNS)
     if shift_rule == "short_run":
-        duration = D.duration_minutes("start_ts", "end_ts")
-        g = g.select("*", duration.alias("duration_minutes")).select(
-            "*", D.short_run_shift("start_ts", "duration_minutes", rules).alias("shift")
-        )
+        g = g.selectExpr("*", f"{D.duration_minutes_sql('start_ts', 'end_ts')} AS duration_minutes")
+        g = g.selectExpr("*", f"{D.short_run_shift_sql('start_ts', 'duration_minutes', rules)} AS shift")
         cols = [c for c in DETAIL_COLUMNS if c != "minutes_since_boundary"]
         return g.select(*cols[:-1], "duration_minutes", "shift")
     raise ValueError(f"unknown shift rule {shift_rule!r}")

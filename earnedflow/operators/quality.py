@@ -323,7 +323,7 @@ def report_consistency_check(
     run_shares = per_order.agg(
         F.count_if(
             (F.col("n") > 1) & (F.col("run") > 0) & F.col("adj").isNotNull()
-            & (F.abs(round_half_even(F.col("er"), d) - F.col("adj")) > F.lit(0.001) * F.col("n"))
+            & (F.abs(round_half_even("er", d) - F.col("adj")) > F.lit(0.001) * F.col("n"))
         ).alias("violations")
     ).select(F.lit("run_shares").alias("check"), "violations")
     return month_end.unionByName(shift_vs_operator).unionByName(cap).unionByName(run_shares)
