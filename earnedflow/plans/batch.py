@@ -364,25 +364,50 @@ def quarantine_entry_sync_lines(spark: SparkSession, folder: str, out_folder: st
     return spark.read.parquet(f"{out_folder}/quarantined")
 
 
-def merge_entry_sync(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
-    """Upsert the log's sync lines into the landed log by entry id; write and read back the merged log."""
-    out_path = out_path or run_folder(spark, "merged_log")
+def _has_version(spark: SparkSession, table_path: str) -> bool:
+    try:
+        publish.latest_version(spark, table_path)
+        return True
+    except Exception as e:
+        if "PATH_NOT_FOUND" in str(e) or "no published version" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
+            return False
+        raise
+
+
+def merge_entry_sync(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
+    """Upsert the log's sync lines into the merged log table by entry id; return the table read back.
+
+    The table's current version (the landed log on the first run) is merged
+    with the sync lines and published as a new version, so rerunning with the
+    same sync files leaves the same rows.
+    """
+    table_path = table_path or run_folder(spark, "merged_log")
     scanned = text_files.scan_entry_sync_lines(tables.read_entry_sync_lines(spark, folder), strict_width=False)
-    merged = sync.merge_entry_sync(tables.read_time_entries(spark, folder), scanned)
-    merged.write.mode("errorifexists").parquet(out_path)
-    return spark.read.parquet(out_path).select(
+    if _has_version(spark, table_path):
+        landed = publish.read_published(spark, table_path)
+    else:
+        landed = tables.read_time_entries(spark, folder)
+    publish.publish_overwrite(sync.merge_entry_sync(landed, scanned), table_path)
+    return publish.read_published(spark, table_path).select(
         "entry_id", "source", "order_no", "stage", "machine_no", "machine", "entry_type", "operator",
         "planned_qty", "start_ts", "end_ts", "hours", "produced_qty",
     )
 
 
-def merge_plan_sync(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
-    """Replace re-sent plan stages by their latest sync lines; write and read back the merged plan."""
-    out_path = out_path or run_folder(spark, "merged_plan")
+def merge_plan_sync(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
+    """Replace re-sent plan stages by their latest sync lines in the merged plan table; read it back.
+
+    As for the log, the table's current version (the landed plan at first) is
+    the input, so a rerun with the same files changes nothing.
+    """
+    table_path = table_path or run_folder(spark, "merged_plan")
     scanned = text_files.scan_plan_sync_lines(tables.read_plan_sync_lines(spark, folder), strict_width=False)
-    merged = sync.merge_plan_sync(tables.read_order_plans(spark, folder), scanned)
-    merged.write.mode("errorifexists").parquet(out_path)
-    return spark.read.parquet(out_path).select(
+    if _has_version(spark, table_path):
+        landed = publish.read_published(spark, table_path)
+    else:
+        landed = tables.read_order_plans(spark, folder)
+    publish.publish_overwrite(sync.merge_plan_sync(landed, scanned), table_path)
+    return publish.read_published(spark, table_path).select(
         "source", "line_no", "order_no", "stage", "planned_setup", "planned_run", "status"
     )
 

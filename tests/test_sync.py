@@ -142,3 +142,15 @@ def test_merge_plan_sync_replaces_pairs_from_latest_file(spark):
     assert changes[("100001", "201")].new_status == "Concluído"
     assert changes[("100002", "201")].new_status == "ConcluÃ\xaddo"  # UTF-8 line read as Latin-1
     assert ("100002", "301") not in changes
+
+
+def test_merge_jobs_are_idempotent_on_their_table(spark, small_dir, scratch_dir):
+    from earnedflow.plans import batch
+
+    log_table, plan_table = f"{scratch_dir}/merged_log", f"{scratch_dir}/merged_plan"
+    first = sorted(tuple(r) for r in batch.merge_entry_sync(spark, small_dir, log_table).collect())
+    second = sorted(tuple(r) for r in batch.merge_entry_sync(spark, small_dir, log_table).collect())
+    assert first == second
+    p1 = sorted(tuple(r) for r in batch.merge_plan_sync(spark, small_dir, plan_table).collect())
+    p2 = sorted(tuple(r) for r in batch.merge_plan_sync(spark, small_dir, plan_table).collect())
+    assert p1 == p2
