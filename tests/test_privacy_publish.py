@@ -73,3 +73,12 @@ def test_json_lines_round_trip(spark, small_dir):
                             "ho_meta_acumulada", "machine", "shift"}
     series = [json.loads(r.json)["data_conclusao"] for r in batch.kpi_series_json(spark, small_dir).collect()]
     assert series == sorted(series) and all(s[5:7] == "02" for s in series)
+
+
+def test_json_lines_keep_null_fields(spark, scratch_dir):
+    import json
+
+    df = spark.createDataFrame([("2024-01-02", None, "1 Turno")], "d string, machine string, shift string")
+    publish.write_json_lines(df, os.path.join(scratch_dir, "j"))
+    row = json.loads(publish.read_json_lines(spark, os.path.join(scratch_dir, "j")).first().json)
+    assert row == {"d": "2024-01-02", "machine": None, "shift": "1 Turno"}
