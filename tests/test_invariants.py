@@ -41,3 +41,10 @@ def test_scans_prune_columns(spark, small_dir):
     df = batch.hours_by_entry_type_daily(spark, small_dir)
     plan = _plan_text(df)
     assert "total_cost" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_report_plans_never_funnel_into_one_partition(spark, small_dir):
+    for job in (batch.prepare_entries, batch.earned_detail, batch.daily_by_shift, batch.mtd_by_shift,
+                batch.mtd_by_machine, batch.operator_month_ranking, batch.top_orders_by_hours,
+                batch.conflicting_entry_versions, batch.label_variants):
+        assert "SinglePartition" not in _plan_text(job(spark, small_dir)), job.__name__
