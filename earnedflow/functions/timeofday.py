@@ -32,8 +32,24 @@ def shift_by_start_sql(x: str, rules: PlantRules = DEFAULT_RULES) -> str:
             f"WHEN {t} >= {s1} AND {t} < {s2} THEN {l1} WHEN {t} >= {s2} AND {t} < {s3} THEN {l2} ELSE {l3} END")
 
 
+def seconds_between_sql(start: str, end: str) -> str:
+    """Exact seconds (a decimal, microseconds kept) from ``start`` to ``end``; negative when end is earlier.
+
+    Zone-less timestamps are subtracted as wall-clock values, so no session
+    time zone or daylight-saving change alters the difference.
+    """
+    i = f"({end} - {start})"
+    return (f"(extract(DAY FROM {i}) * 86400 + extract(HOUR FROM {i}) * 3600 "
+            f"+ extract(MINUTE FROM {i}) * 60 + extract(SECOND FROM {i}))")
+
+
 def duration_minutes_sql(start: str, end: str) -> str:
-    return f"(timestampdiff(SECOND, {start}, {end}) / 60.0D)"
+    return f"(CAST({seconds_between_sql(start, end)} AS DOUBLE) / 60.0D)"
+
+
+def hour_start_sql(x: str) -> str:
+    """The start of a zone-less timestamp's clock hour, computed without any time zone."""
+    return f"timestampadd(HOUR, hour({x}), CAST(to_date({x}) AS TIMESTAMP_NTZ))"
 
 
 def short_run_shift_sql(start: str, minutes: str, rules: PlantRules = DEFAULT_RULES) -> str:
@@ -91,6 +107,16 @@ def minutes_since_boundary(end: str, rules: PlantRules = DEFAULT_RULES) -> Colum
     return F.expr(minutes_since_boundary_sql(ref(end), rules))
 
 
+def seconds_between(start: str, end: str) -> Column:
+    """Exact seconds from ``start`` to ``end`` (decimal), independent of the session time zone."""
+    return F.expr(seconds_between_sql(ref(start), ref(end)))
+
+
+def hour_start(ts: str) -> Column:
+    """The start of the clock hour of a zone-less timestamp."""
+    return F.expr(hour_start_sql(ref(ts)))
+
+
 def month_start(d: str) -> Column:
     """D7: the first day of a date's month."""
     return F.expr(month_start_sql(ref(d)))

@@ -63,9 +63,9 @@ def hours_interval_mismatch(typed: DataFrame, tolerance_hours: float = 0.02) ->
     The comparison is exact: hours x 3600 (a decimal) against whole seconds.
     """
     rows = typed.filter(F.col("start_ts").isNotNull() & F.col("end_ts").isNotNull() & F.col("hours").isNotNull())
-    seconds = F.timestamp_diff("SECOND", F.col("start_ts"), F.col("end_ts"))
+    seconds = D.seconds_between("start_ts", "end_ts")
     gap_seconds = F.col("hours") * F.lit(3600) - seconds
-    interval = seconds / F.lit(3600.0)
+    interval = seconds.cast("double") / F.lit(3600.0)
     return rows.filter(F.abs(gap_seconds) > F.lit(round(tolerance_hours * 3600, 6))).select(
         "line_no", "order_no", "machine",
         F.col("hours").cast("double").alias("hours"),
@@ -77,7 +77,7 @@ def hours_interval_mismatch(typed: DataFrame, tolerance_hours: float = 0.02) ->
 def late_arrivals(typed: DataFrame, late_after_hours: int = 48) -> DataFrame:
     """Per machine and month of work: lines, late lines, lines synced after the month, largest lag."""
     rows = typed.filter(F.col("end_ts").isNotNull() & F.col("machine").isNotNull())
-    lag_seconds = F.timestamp_diff("MICROSECOND", F.col("end_ts"), F.col("synced_at")) / F.lit(1e6)
+    lag_seconds = D.seconds_between("end_ts", "synced_at").cast("double")
     month = D.month_start("end_ts")
     next_month = F.add_months(month, 1).cast("timestamp_ntz")
     return rows.groupBy("machine", month.alias("month")).agg(

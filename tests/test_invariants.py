@@ -48,3 +48,19 @@ def test_report_plans_never_funnel_into_one_partition(spark, small_dir):
                 batch.mtd_by_machine, batch.operator_month_ranking, batch.top_orders_by_hours,
                 batch.conflicting_entry_versions, batch.label_variants):
         assert "SinglePartition" not in _plan_text(job(spark, small_dir)), job.__name__
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, medium_dir):
+    jobs = (batch.earned_detail_short_runs, batch.mtd_by_shift, batch.hours_interval_mismatch, batch.late_arrivals,
+            batch.tag_entries_with_shift)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = [sorted(map(tuple, job(spark, medium_dir).collect()), key=repr) for job in jobs]
+        # New York skipped 02:00-03:00 on 2024-03-10; zone-less plant times must not move
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        local = [sorted(map(tuple, job(spark, medium_dir).collect()), key=repr) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    for job, a, b in zip(jobs, utc, local):
+        assert a == b, job.__name__

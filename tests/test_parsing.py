@@ -144,3 +144,18 @@ def test_exact_sum_is_order_independent(spark):
     a = spark.createDataFrame(values, "v double").agg(N.sum0("v").alias("s")).first()["s"]
     b = spark.createDataFrame(values[::-1], "v double").repartition(7).agg(N.sum0("v").alias("s")).first()["s"]
     assert a == b == 60.0
+
+
+def test_time_differences_ignore_daylight_saving(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        # 2017-10-15 00:00-01:00 did not exist in that zone; zone-less times must still be an hour apart
+        df = spark.createDataFrame([(dt.datetime(2017, 10, 15, 0, 30), dt.datetime(2017, 10, 15, 1, 30, 0, 250000))],
+                                   "s timestamp_ntz, e timestamp_ntz")
+        r = df.select(D.seconds_between("s", "e").alias("d"), D.duration_minutes("s", "e").alias("m"),
+                      D.hour_start("s").alias("h")).first()
+        assert float(r.d) == 3600.25 and abs(r.m - 60.0041666) < 1e-6
+        assert r.h == dt.datetime(2017, 10, 15, 0, 0)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
