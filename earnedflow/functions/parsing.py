@@ -59,6 +59,10 @@ def stage_suffix_sql(x: str) -> str:
     return f"try_cast(right({x}, 3) AS BIGINT)"
 
 
+def stage_or_zero_sql(x: str) -> str:
+    return f"coalesce({stage_suffix_sql(x)}, CAST(0 AS BIGINT))"
+
+
 def plain_int_sql(x: str) -> str:
     return f"try_cast({x} AS BIGINT)"
 
@@ -123,7 +127,7 @@ def try_stage_suffix(c: str) -> Column:
 
 def stage_suffix(c: str) -> Column:
     """T6: the stage code is the last three characters ('107206201' -> 201); otherwise 0."""
-    return _expr(f"coalesce({stage_suffix_sql(ref(c))}, CAST(0 AS BIGINT))")
+    return _expr(stage_or_zero_sql(ref(c)))
 
 
 def try_plain_int(c: str) -> Column:

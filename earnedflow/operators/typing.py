@@ -20,30 +20,33 @@ from earnedflow.schemas import ENTRY_COLUMNS, PLAN_COLUMNS
 def map_null_tokens(df: DataFrame, columns, rules: PlantRules = DEFAULT_RULES) -> DataFrame:
     """Every value equal to a null token becomes null, in the given text columns."""
     cols = set(columns)
-    return df.select(*[P.null_tokens(c, rules.null_tokens).alias(c) if c in cols else F.col(c) for c in df.columns])
+    return df.selectExpr(*[
+        f"{P.null_tokens_sql(P.ref(c), rules.null_tokens)} AS {P.ref(c)}" if c in cols else P.ref(c)
+        for c in df.columns
+    ])
 
 
-# strict typing rules of the log: column -> (rule name, lenient typing function)
+# strict typing rules of the log: column -> (rule name, SQL of the lenient rule)
 _ENTRY_STRICT = {
-    "planned_qty": ("T4", P.try_integral_decimal),
-    "hours": ("T1", P.try_decimal_comma),
-    "produced_qty": ("T3", P.try_grouped_int),
-    "hourly_cost": ("T1", P.try_decimal_comma),
-    "total_cost": ("T2", P.try_grouped_decimal),
+    "planned_qty": ("T4", P.integral_decimal_sql),
+    "hours": ("T1", P.decimal_comma_sql),
+    "produced_qty": ("T3", P.grouped_int_sql),
+    "hourly_cost": ("T1", P.decimal_comma_sql),
+    "total_cost": ("T2", P.grouped_decimal_sql),
 }
 
 # strict typing rules of the plan
 _PLAN_STRICT = {
-    "stage": ("T7", P.try_plain_int),
-    "unit_cost": ("T2", P.try_grouped_decimal),
-    "planned_setup": ("T1", P.try_decimal_comma),
-    "planned_run": ("T2", P.try_grouped_decimal),
-    "effective_setup": ("T1", P.try_decimal_comma),
-    "effective_run": ("T1", P.try_decimal_comma),
-    "total_cost": ("T2", P.try_grouped_decimal),
-    "scheduled_hours": ("T1", P.try_decimal_comma),
-    "printed_qty": ("T2", P.try_grouped_decimal),
-    "budgeted_cost": ("T2", P.try_grouped_decimal),
+    "stage": ("T7", P.plain_int_sql),
+    "unit_cost": ("T2", P.grouped_decimal_sql),
+    "planned_setup": ("T1", P.decimal_comma_sql),
+    "planned_run": ("T2", P.grouped_decimal_sql),
+    "effective_setup": ("T1", P.decimal_comma_sql),
+    "effective_run": ("T1", P.decimal_comma_sql),
+    "total_cost": ("T2", P.grouped_decimal_sql),
+    "scheduled_hours": ("T1", P.decimal_comma_sql),
+    "printed_qty": ("T2", P.grouped_decimal_sql),
+    "budgeted_cost": ("T2", P.grouped_decimal_sql),
 }
 
 _RAW = "__raw"
@@ -53,15 +56,18 @@ def _typed_then_checked(df: DataFrame, order, lenient: dict, strict: dict) -> Da
     """Two projections: lenient typing (each rule evaluated once), then the strict checks."""
     first = []
     for c in order:
+        x = P.ref(c)
         if c in strict:
-            rule, fn = strict[c]
-            first += [fn(c).alias(c), F.col(c).alias(c + _RAW)]
+            first += [f"{strict[c][1](x)} AS {x}", f"{x} AS {P.ref(c + _RAW)}"]
         elif c in lenient:
-            first.append(lenient[c](c).alias(c))
+            first.append(f"{lenient[c](x)} AS {x}")
         else:
-            first.append(F.col(c))
-    typed = df.select(*first)
-    return typed.select(*[P.enforce(c + _RAW, c, strict[c][0]) if c in strict else F.col(c) for c in order])
+            first.append(x)
+    second = [
+        f"{P.strict_sql(P.ref(c + _RAW), P.ref(c), strict[c][0], c)} AS {P.ref(c)}" if c in strict else P.ref(c)
+        for c in order
+    ]
+    return df.selectExpr(*first).selectExpr(*second)
 
 
 def type_entries(raw: DataFrame, rules: PlantRules = DEFAULT_RULES) -> DataFrame:
@@ -73,15 +79,12 @@ def type_entries(raw: DataFrame, rules: PlantRules = DEFAULT_RULES) -> DataFrame
     df = map_null_tokens(raw, ENTRY_COLUMNS, rules)
     df = df.dropna(subset=["order_no", "machine_no"])
     lenient = {
-        "stage": P.stage_suffix,
-        "start_ts": P.timestamp_dmy_hm,
-        "end_ts": P.timestamp_dmy_hm,
-        "avg_output": P.lenient_int,
+        "stage": P.stage_or_zero_sql,
+        "start_ts": P.timestamp_sql,
+        "end_ts": P.timestamp_sql,
+        "avg_output": P.grouped_int_sql,
     }
     typed = _typed_then_checked(df, ["line_no", "synced_at", *ENTRY_COLUMNS], lenient, _ENTRY_STRICT)
-    typed = typed.withColumn("planned_qty", F.col("planned_qty").cast("bigint")).withColumn(
-        "hours", F.col("hours").cast(P.DECIMAL)
-    )
     return typed.filter(P.valid_order("order_no", rules.order_pattern))
 
 
@@ -118,7 +121,7 @@ def type_plans(raw: DataFrame, rules: PlantRules = DEFAULT_RULES) -> DataFrame:
     repeated lines stay.  A strict-rule error in a typed column fails the job.
     """
     df = map_null_tokens(raw, PLAN_COLUMNS, rules)
-    lenient = {c: P.date_dmy for c in ("start_date", "calc_start_date", "calc_end_date", "finish_date")}
+    lenient = {c: P.date_sql for c in ("start_date", "calc_start_date", "calc_end_date", "finish_date")}
     typed = _typed_then_checked(df, ["line_no", "synced_at", *PLAN_COLUMNS], lenient, _PLAN_STRICT)
     return typed.filter(P.valid_order("order_no", rules.order_pattern))
 
