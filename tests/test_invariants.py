@@ -64,3 +64,17 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, medium_dir):
         spark.conf.set("spark.sql.session.timeZone", zone)
     for job, a, b in zip(jobs, utc, local):
         assert a == b, job.__name__
+
+
+def test_results_do_not_depend_on_ansi_mode(spark, small_dir):
+    jobs = (batch.prepare_entries, batch.earned_detail, batch.mtd_by_shift, batch.raw_value_audit)
+    ansi = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+        on = [sorted(map(tuple, job(spark, small_dir).collect()), key=repr) for job in jobs]
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        off = [sorted(map(tuple, job(spark, small_dir).collect()), key=repr) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+    for job, a, b in zip(jobs, on, off):
+        assert a == b, job.__name__
