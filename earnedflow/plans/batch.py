@@ -116,8 +116,8 @@ def refresh_report(spark: SparkSession, folder: str, table_path: str | None = No
     Returns the published table read back, with business_date as a date.
     """
     table_path = table_path or run_folder(spark, "published_report")
-    publish.publish_overwrite(reports.mtd_shift(load_inputs(spark, folder)), table_path, REPORT_ORDER)
-    back = publish.read_published(spark, table_path)
+    version = publish.publish_overwrite(reports.mtd_shift(load_inputs(spark, folder)), table_path, REPORT_ORDER)
+    back = publish.read_published(spark, table_path, version)
     return back.withColumn("business_date", F.to_date("business_date")).select(*rollups.MTD_SHIFT_COLUMNS)
 
 
@@ -129,8 +129,8 @@ def refresh_operator_report(spark: SparkSession, folder: str) -> DataFrame:
 def publish_overwrite(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
     """Publish the report by replacing the result table, then read it back from storage."""
     table_path = table_path or run_folder(spark, "published_report")
-    publish.publish_overwrite(reports.mtd_shift(load_inputs(spark, folder)), table_path)
-    return publish.read_published(spark, table_path).select(*rollups.MTD_SHIFT_COLUMNS)
+    version = publish.publish_overwrite(reports.mtd_shift(load_inputs(spark, folder)), table_path)
+    return publish.read_published(spark, table_path, version).select(*rollups.MTD_SHIFT_COLUMNS)
 
 
 def publish_month_partitions(spark: SparkSession, folder: str, months=None, table_path: str | None = None) -> DataFrame:
