@@ -9,10 +9,11 @@ the two points where the plant's method rounds.
 
 Plan shape (all joins are on order_no):
 
-* the log is read once and aggregated per (order, operator, date), a partial
-  aggregation that collapses even a standing order's lines before any
-  shuffle; conditional aggregates keep the press work apart from the lines
-  that only count towards the order's planned quantity;
+* the log is read once and aggregated per (order, operator, date, machine),
+  a partial hash aggregation that collapses even a standing order's lines
+  before any shuffle; conditional aggregates keep the press work apart from
+  the lines that only count towards the order's planned quantity; a second
+  small aggregation per (order, operator, date) picks the first machine;
 * per-order plan values (number of completed plans, largest planned hours)
   are aggregated separately and joined to those groups, never to raw lines;
 * per-order totals are window sums over those groups; a window partition is
@@ -76,19 +77,33 @@ def line_groups(typed_entries: DataFrame, stage: int, rules: PlantRules = DEFAUL
     work = f"(stage = {int(stage)} AND NOT (entry_type <=> {sql_text(rules.idle_type)}))"
     setup = f"({work} AND entry_type = {sql_text(rules.setup_type)})"
     run = f"({work} AND entry_type = {sql_text(rules.run_type)})"
-    aggs = {
+    # First pass, with the machine as a key so every buffer is fixed-width (a hash aggregation over all lines).
+    per_machine = {
         "group_planned_qty": "max(planned_qty)",
         "work_lines": f"count_if({work})",
-        "machine": f"min(CASE WHEN {work} AND machine IS NOT NULL THEN struct(line_no, machine) END).machine",
+        "first_line": f"min(CASE WHEN {work} THEN line_no END)",
         "start_ts": f"max(CASE WHEN {work} THEN start_ts END)",
         "end_ts": f"max(CASE WHEN {work} THEN end_ts END)",
         "produced_qty": f"max(CASE WHEN {work} THEN produced_qty END)",
-        "setup_hours": f"coalesce(sum(CASE WHEN {setup} THEN hours END), 0)",
-        "run_hours": f"coalesce(sum(CASE WHEN {run} THEN hours END), 0)",
+        "setup_hours": f"sum(CASE WHEN {setup} THEN hours END)",
+        "run_hours": f"sum(CASE WHEN {run} THEN hours END)",
     }
-    return typed_entries.groupBy("order_no", "operator", D.calendar_date("end_ts").alias("calc_date")).agg(
-        *[F.expr(e).alias(n) for n, e in aggs.items()]
+    keys = ["order_no", "operator", "calc_date"]
+    first = typed_entries.groupBy("order_no", "operator", D.calendar_date("end_ts").alias("calc_date"), "machine").agg(
+        *[F.expr(e).alias(n) for n, e in per_machine.items()]
     )
+    # Second pass over one row per group and machine: the first named machine in log order, and the totals.
+    per_group = {
+        "group_planned_qty": "max(group_planned_qty)",
+        "work_lines": "sum(work_lines)",
+        "machine": "min(CASE WHEN machine IS NOT NULL AND first_line IS NOT NULL THEN struct(first_line, machine) END).machine",
+        "start_ts": "max(start_ts)",
+        "end_ts": "max(end_ts)",
+        "produced_qty": "max(produced_qty)",
+        "setup_hours": "coalesce(sum(setup_hours), 0)",
+        "run_hours": "coalesce(sum(run_hours), 0)",
+    }
+    return first.groupBy(*keys).agg(*[F.expr(e).alias(n) for n, e in per_group.items()])
 
 
 def earned_detail(

@@ -66,3 +66,22 @@ def test_mtd_by_machine(short_detail):
     for d, m, e, emtd, t, tmtd in W.EXPECTED_MTD_BY_MACHINE:
         r = got[(d, m)]
         assert [_close(a, b) for a, b in zip([r.earned, r.earned_mtd, r.target, r.target_mtd], [e, emtd, t, tmtd])] == [True] * 4
+
+
+def test_first_machine_comes_from_working_lines(spark):
+    """The group's machine is the first named machine among its working lines, by line number."""
+    from decimal import Decimal
+
+    base = dict(stage=201, operator="Ana", planned_qty=100, hours=Decimal("1"), produced_qty=10)
+    lines = [  # made up for the test: line, machine, entry type
+        (1, "M0", "Ocioso"), (2, None, "Produção"), (3, "M2", "Produção"), (4, "M1", "Acerto"),
+    ]
+    rows = []
+    for line_no, machine, etype in lines:
+        ts = W._ts(f"2024-02-01 0{line_no + 5}:00")
+        rows.append((line_no, ts, f"E{line_no}", "100100", base["stage"], "9", machine, etype, None, base["operator"],
+                     base["planned_qty"], ts, ts, base["hours"], base["produced_qty"], None, None, None, None))
+    entries = spark.createDataFrame(rows, W.TYPED_ENTRY_SCHEMA)
+    plans = spark.createDataFrame([(1, "100100", 201, Decimal("1"), Decimal("2"), "Concluído")], W.TYPED_PLAN_SCHEMA)
+    got = allocation.earned_detail(entries, plans).collect()
+    assert [r.machine for r in got] == ["M2"]
