@@ -23,6 +23,7 @@ from earnedflow.llm.tables import read, stored
 SHINGLE = 5
 SIMILARITY = 0.8
 SLOTS, BANDS = 128, 25  # five slots a band: at similarity 0.8 all bands miss with a chance of 5 in 100,000
+QUIET_TURNS = 2
 
 _WORD = np.zeros(256, bool)
 _WORD[[*range(48, 58), *range(97, 123), 95, *range(128, 256)]] = True
@@ -136,12 +137,11 @@ def _similarity(left: pd.Series, right: pd.Series) -> pd.Series:
 
 
 def _candidates(bands: DataFrame, turn: int) -> DataFrame:
-    """Every document with one other of each of its bands, picked by chance; the table grows with the documents only."""
-    lead = bands.groupBy("band").agg(F.min(F.struct(F.xxhash64("doc_id", "band", F.lit(turn)), "doc_id")).alias("lead"))
-    return (
-        bands.join(lead.select("band", F.col("lead.doc_id").alias("other")), "band").filter("doc_id != other")
-        .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
-    )
+    """In each band one document, picked by chance, paired with the members of other groups; never more pairs than members."""
+    pick = F.min(F.struct(F.xxhash64("doc_id", "band", F.lit(turn)), "doc_id", "label")).alias("lead")
+    lead = bands.groupBy("band").agg(pick).select("band", F.col("lead.doc_id").alias("b"), F.col("lead.label").alias("label_b"))
+    return bands.join(lead, "band").filter("label != label_b").select(
+        F.col("doc_id").alias("a"), "b", F.col("label").alias("label_a"), "label_b").distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -149,7 +149,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     Groups are the connected components of links of weighted Jaccard similarity 0.8 or more.  Equal bags are
     joined first, so copies cost nothing later.  In each turn the members of a band are compared with one of
-    them; turns go on over bands that still hold several groups until one finds no link.  Texts
+    them; turns go on over bands that still hold several groups until QUIET_TURNS find no link.  Texts
     without words, null ones too, stand alone.  Rows without a doc_id are left out, and rows that share one are
     one document, with any of their texts.
     """
@@ -166,32 +166,28 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     packed = docs.join(bands.select("doc_id").distinct(), "doc_id").mapInPandas(_packed, "doc_id long, bag binary")
     packed = stored(packed.dropDuplicates(["doc_id"]), "near_dedup")
 
-    links = tried = labels = None
-    open_bands, turn = bands, 0
-    while True:
-        pairs = _candidates(open_bands, turn)
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        compared = stored(
-            pairs.join(packed.select(F.col("doc_id").alias("a"), F.col("bag").alias("bag_a")), "a")
+    grouped = alike.select("doc_id", F.col("same_id").alias("class_id"))
+    bands, turn, quiet = bands.withColumn("label", F.col("doc_id")), 0, 0
+    while quiet < QUIET_TURNS:
+        compared = (
+            _candidates(bands, turn)
+            .join(packed.select(F.col("doc_id").alias("a"), F.col("bag").alias("bag_a")), "a")
             .join(packed.select(F.col("doc_id").alias("b"), F.col("bag").alias("bag_b")), "b")
-            .select("a", "b", _similarity("bag_a", "bag_b").alias("similarity")), "near_dedup")
-        found = compared.filter(F.col("similarity") >= SIMILARITY).select("a", "b")
-        if not found.limit(1).count():
-            break
-        links = found if links is None else links.union(found)
-        tried = compared.select("a", "b") if tried is None else tried.union(compared.select("a", "b"))
-        labels = components(links)
-        of = bands.join(labels, F.col("doc_id") == F.col("node"), "left").select(
-            "band", "doc_id", F.coalesce("label", "doc_id").alias("label"))
-        mixed_bands = of.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-        open_bands = stored(bands.join(mixed_bands.filter("low < high").select("band"), "band"), "near_dedup")
+        )
+        links = stored(compared.filter(_similarity("bag_a", "bag_b") >= SIMILARITY).select(
+            F.col("label_a").alias("a"), F.col("label_b").alias("b")).distinct(), "near_dedup")
         turn += 1
+        if not links.limit(1).count():
+            quiet += 1
+            continue
+        quiet, joined_groups = 0, components(links)
+        grouped = stored(grouped.join(joined_groups, F.col("class_id") == F.col("node"), "left").select(
+            "doc_id", F.coalesce("label", "class_id").alias("class_id")), "near_dedup")
+        bands = bands.join(joined_groups.withColumnRenamed("label", "new"), F.col("label") == F.col("node"), "left").select(
+            "band", "doc_id", F.coalesce("new", "label").alias("label"))
+        several = bands.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high")
+        bands = stored(bands.join(several.select("band"), "band"), "near_dedup")
 
-    grouped = alike.select("doc_id", F.col("same_id").alias("class_id"))
-    if labels is not None:
-        grouped = grouped.join(labels, F.col("class_id") == F.col("node"), "left").select(
-            "doc_id", F.coalesce("label", "class_id").alias("class_id"))
     sizes = grouped.groupBy("class_id").agg(F.count("*").alias("size")).filter("size > 1")
     grouped = grouped.join(sizes, "class_id")
     everyone = docs.select("doc_id").distinct()
