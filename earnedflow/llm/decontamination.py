@@ -17,14 +17,14 @@ from earnedflow.llm.tables import read, small, stored
 
 WINDOW = 10
 GRAM = 5
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 ANY_CASE_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def _words(text: str) -> Column:
     """The text's words; only A-Z are lower-cased."""
     lower = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lower, F.lit(WORD), F.lit(0))
+    return F.array_remove(F.split(lower, BETWEEN_WORDS), "")
 
 
 def _fingerprinted(df: DataFrame) -> DataFrame:
@@ -63,7 +63,8 @@ def shared_windows(docs: DataFrame, benchmark: DataFrame) -> tuple[DataFrame, Da
     contents = small(windows.select("length", "content").distinct())
 
     texts = docs.select("doc_id", _words("text").alias("words"))
-    prints = _fingerprinted(items).select(F.explode("prints").alias("print")).distinct()
+    # array_distinct also keeps the optimizer from copying the fingerprint expressions into a filter, once for each use.
+    prints = _fingerprinted(items).select(F.explode(F.array_distinct("prints")).alias("print")).distinct()
     found = stored(
         _fingerprinted(texts).select("doc_id", F.explode(F.array_distinct("prints")).alias("print"))
         .join(small(prints), "print").groupBy("doc_id").agg(F.collect_set("print").alias("found")), "decontamination")
