@@ -9,13 +9,15 @@ name only if their texts are equal.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earnedflow.llm.tables import read, stored
 
 BLOCK_BYTES = 4096
-WHITE_SPACE = r"[\x20\x09-\x0D]+"
+WHITE_SPACE = " \n\t\r\x0b\x0c"
 
 #: `row` numbers a document: its doc_id, then ten digits of a text check that tells apart rows that wrongly share
 #: a doc_id.  `row * 10^8 + place` then numbers each cell of each document.
@@ -49,7 +51,7 @@ def document_names(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
         "doc_id", F.expr(_ROW).alias("row"), F.char_length("text").cast("long").alias("n_chars"),
-        F.regexp_replace("text", WHITE_SPACE, "").cast("binary").alias("body"),
+        reduce(lambda text, c: F.replace(text, F.lit(c), F.lit("")), WHITE_SPACE, F.col("text")).cast("binary").alias("body"),
     )
     cut = texts.select(
         "doc_id", "row", "n_chars", F.sha2("body", 256).alias("text_sha256"),
