@@ -7,6 +7,7 @@ from storage.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -116,8 +117,8 @@ def refresh_report(spark: SparkSession, folder: str, table_path: str | None = No
     Returns the published table read back, with business_date as a date.
     """
     table_path = table_path or run_folder(spark, "published_report")
-    version = publish.publish_overwrite(reports.mtd_shift(load_inputs(spark, folder)), table_path, REPORT_ORDER)
-    back = publish.read_published(spark, table_path, version)
+    publish.publish_overwrite(reports.mtd_shift(load_inputs(spark, folder)), table_path, REPORT_ORDER)
+    back = publish.read_published(spark, table_path)
     return back.withColumn("business_date", F.to_date("business_date")).select(*rollups.MTD_SHIFT_COLUMNS)
 
 
@@ -129,8 +130,8 @@ def refresh_operator_report(spark: SparkSession, folder: str) -> DataFrame:
 def publish_overwrite(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
     """Publish the report by replacing the result table, then read it back from storage."""
     table_path = table_path or run_folder(spark, "published_report")
-    version = publish.publish_overwrite(reports.mtd_shift(load_inputs(spark, folder)), table_path)
-    return publish.read_published(spark, table_path, version).select(*rollups.MTD_SHIFT_COLUMNS)
+    publish.publish_overwrite(reports.mtd_shift(load_inputs(spark, folder)), table_path)
+    return publish.read_published(spark, table_path).select(*rollups.MTD_SHIFT_COLUMNS)
 
 
 def publish_month_partitions(spark: SparkSession, folder: str, months=None, table_path: str | None = None) -> DataFrame:
@@ -364,12 +365,12 @@ def quarantine_entry_sync_lines(spark: SparkSession, folder: str, out_folder: st
     return spark.read.parquet(f"{out_folder}/quarantined")
 
 
-def _has_version(spark: SparkSession, table_path: str) -> bool:
+def _is_published(spark: SparkSession, table_path: str) -> bool:
     try:
-        publish.latest_version(spark, table_path)
+        publish.read_published(spark, table_path)
         return True
-    except Exception as e:
-        if "PATH_NOT_FOUND" in str(e) or "no published version" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return False
         raise
 
@@ -377,13 +378,13 @@ def _has_version(spark: SparkSession, table_path: str) -> bool:
 def merge_entry_sync(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
     """Upsert the log's sync lines into the merged log table by entry id; return the table read back.
 
-    The table's current version (the landed log on the first run) is merged
-    with the sync lines and published as a new version, so rerunning with the
+    The table's present rows (the landed log on the first run) are merged
+    with the sync lines and published in their place, so rerunning with the
     same sync files leaves the same rows.
     """
     table_path = table_path or run_folder(spark, "merged_log")
     scanned = text_files.scan_entry_sync_lines(tables.read_entry_sync_lines(spark, folder), strict_width=False)
-    if _has_version(spark, table_path):
+    if _is_published(spark, table_path):
         landed = publish.read_published(spark, table_path)
     else:
         landed = tables.read_time_entries(spark, folder)
@@ -397,12 +398,12 @@ def merge_entry_sync(spark: SparkSession, folder: str, table_path: str | None =
 def merge_plan_sync(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
     """Replace re-sent plan stages by their latest sync lines in the merged plan table; read it back.
 
-    As for the log, the table's current version (the landed plan at first) is
+    As for the log, the table's present rows (the landed plan at first) are
     the input, so a rerun with the same files changes nothing.
     """
     table_path = table_path or run_folder(spark, "merged_plan")
     scanned = text_files.scan_plan_sync_lines(tables.read_plan_sync_lines(spark, folder), strict_width=False)
-    if _has_version(spark, table_path):
+    if _is_published(spark, table_path):
         landed = publish.read_published(spark, table_path)
     else:
         landed = tables.read_order_plans(spark, folder)

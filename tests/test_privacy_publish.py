@@ -50,6 +50,9 @@ def test_publish_overwrite_replaces_and_survives_a_failed_run(spark, scratch_dir
     with pytest.raises(Exception):
         publish.publish_overwrite(failing, table)
     assert [tuple(r) for r in publish.read_published(spark, table).collect()] == [(2, 2.5)]
+    assert [tuple(r) for r in spark.read.option("recursiveFileLookup", True).parquet(table).collect()] == [(2, 2.5)]
+    publish.publish_overwrite(second.limit(0), table)
+    assert publish.read_published(spark, table).count() == 0
 
 
 def test_month_partitions_replace_only_given_months(spark, scratch_dir):
@@ -61,6 +64,8 @@ def test_month_partitions_replace_only_given_months(spark, scratch_dir):
     publish.publish_month_partitions(changed, table, months=["2024-02-01"])
     got = {str(r.business_date): r.earned for r in publish.read_month_partitions(spark, table).collect()}
     assert got == {"2024-01-05": 1.0, "2024-02-05": 20.0}
+    publish.publish_month_partitions(df.limit(0), table, months=["2024-01-01"])
+    assert [str(r.business_date) for r in publish.read_month_partitions(spark, table).collect()] == ["2024-02-05"]
 
 
 def test_json_lines_round_trip(spark, small_dir):
