@@ -8,7 +8,7 @@ values it cannot type can be listed and counted before a refresh.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earnedflow.config import DEFAULT_RULES, PlantRules
@@ -52,8 +52,12 @@ _PLAN_STRICT = {
 _RAW = "__raw"
 
 
-def _typed_then_checked(df: DataFrame, order, lenient: dict, strict: dict) -> DataFrame:
-    """Two projections: lenient typing (each rule evaluated once), then the strict checks."""
+def _typed_then_checked(df: DataFrame, order, lenient: dict, strict: dict, keep: Column) -> DataFrame:
+    """The typed rows for which ``keep`` holds; any value that a strict rule can't type fails the job.
+
+    Checks and ``keep`` are one condition, so the optimizer can neither test ``keep``
+    first nor leave out the checks of columns that nobody reads.
+    """
     first = []
     for c in order:
         x = P.ref(c)
@@ -63,11 +67,11 @@ def _typed_then_checked(df: DataFrame, order, lenient: dict, strict: dict) -> Da
             first.append(f"{lenient[c](x)} AS {x}")
         else:
             first.append(x)
-    second = [
-        f"{P.strict_sql(P.ref(c + _RAW), P.ref(c), strict[c][0], c)} AS {P.ref(c)}" if c in strict else P.ref(c)
-        for c in order
-    ]
-    return df.selectExpr(*first).selectExpr(*second)
+    for c, (rule, _) in strict.items():
+        raw = F.col(c + _RAW)
+        message = F.concat(F.lit(f"{rule}: cannot type {c} value "), raw)
+        keep = F.when(raw.isNotNull() & F.col(c).isNull(), F.raise_error(message).cast("boolean")).otherwise(keep)
+    return df.selectExpr(*first).filter(keep).select(*order)
 
 
 def type_entries(raw: DataFrame, rules: PlantRules = DEFAULT_RULES) -> DataFrame:
@@ -84,8 +88,8 @@ def type_entries(raw: DataFrame, rules: PlantRules = DEFAULT_RULES) -> DataFrame
         "end_ts": P.timestamp_sql,
         "avg_output": P.grouped_int_sql,
     }
-    typed = _typed_then_checked(df, ["line_no", "synced_at", *ENTRY_COLUMNS], lenient, _ENTRY_STRICT)
-    return typed.filter(P.valid_order("order_no", rules.order_pattern))
+    valid = P.valid_order("order_no", rules.order_pattern)
+    return _typed_then_checked(df, ["line_no", "synced_at", *ENTRY_COLUMNS], lenient, _ENTRY_STRICT, valid)
 
 
 def order_planned_quantity(typed_entries: DataFrame) -> DataFrame:
@@ -122,8 +126,8 @@ def type_plans(raw: DataFrame, rules: PlantRules = DEFAULT_RULES) -> DataFrame:
     """
     df = map_null_tokens(raw, PLAN_COLUMNS, rules)
     lenient = {c: P.date_sql for c in ("start_date", "calc_start_date", "calc_end_date", "finish_date")}
-    typed = _typed_then_checked(df, ["line_no", "synced_at", *PLAN_COLUMNS], lenient, _PLAN_STRICT)
-    return typed.filter(P.valid_order("order_no", rules.order_pattern))
+    valid = P.valid_order("order_no", rules.order_pattern)
+    return _typed_then_checked(df, ["line_no", "synced_at", *PLAN_COLUMNS], lenient, _PLAN_STRICT, valid)
 
 
 PREPARED_PLAN_COLUMNS = (
