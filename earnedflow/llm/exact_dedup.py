@@ -59,7 +59,7 @@ def document_names(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame
                f" i -> substring(body, i * {block_bytes} + 1, {block_bytes}))").alias("blocks"),
     ).withColumn("n_blocks", F.size("blocks"))
     facts = cut.select("row", "doc_id", "n_chars", "text_sha256", "n_blocks").dropDuplicates(["row"])
-    blocks = cut.select("row", "n_blocks", F.posexplode("blocks").alias("place", "block"))
+    blocks = cut.select("row", "n_blocks", F.posexplode_outer("blocks").alias("place", "block"))
     cells = stored(_named(blocks, ["block"]), "exact_dedup")
 
     done, width = cells.filter("n_blocks = 1").select("row", "name"), 1
