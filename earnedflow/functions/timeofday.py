@@ -124,4 +124,4 @@ def month_start(d: str) -> Column:
 
 def iso_midnight(d: str) -> Column:
     """D9: a date as ISO text at midnight, 'yyyy-MM-ddT00:00:00'."""
-    return F.expr(f"date_format({ref(d)}, \"yyyy-MM-dd'T'HH:mm:ss\")")
+    return F.expr(f"concat(CAST(CAST({ref(d)} AS DATE) AS STRING), 'T00:00:00')")

@@ -16,9 +16,10 @@ Plan shape (all joins are on order_no):
   small aggregation per (order, operator, date) picks the first machine;
 * per-order plan values (number of completed plans, largest planned hours)
   are aggregated separately and joined to those groups, never to raw lines;
-* per-order totals are window sums over those groups; a window partition is
-  one order's (operator, day) groups, bounded by operators x days however
-  many lines the order has, and the log is scanned only once.
+* per-order totals are aggregated from those groups and joined back to them;
+  both joins spread a standing order's groups over several tasks;
+* the totals and the groups need the same aggregation of the log, whose
+  shuffled result Spark reuses, so the log is scanned only once.
 
 An order with two completed plans counts every line twice, as the plant's
 method does: its logged hours are multiplied by the number of plans.
@@ -31,8 +32,9 @@ from pyspark.sql import functions as F
 
 from earnedflow.config import DEFAULT_RULES, PlantRules
 from earnedflow.functions import timeofday as D
-from earnedflow.functions.numeric import round_half_even_sql
+from earnedflow.functions.numeric import exact_sum_sql, round_half_even_sql
 from earnedflow.functions.parsing import sql_text
+from earnedflow.operators.skew import attach_key_values
 
 DETAIL_COLUMNS = (
     "order_no", "operator", "calc_date", "machine", "start_ts", "end_ts", "planned_setup", "planned_run",
@@ -41,6 +43,9 @@ DETAIL_COLUMNS = (
     "target_total", "business_date", "minutes_since_boundary", "shift",
 )
 
+# what tells apart the groups of one order
+_GROUP = ("operator", "calc_date")
+
 # the variant's published columns; its full detail also keeps the plan columns for rollups
 SHORT_RUN_COLUMNS = (
     "order_no", "operator", "calc_date", "machine", "actual_setup", "actual_run", "capped_qty",
@@ -74,7 +79,8 @@ def line_groups(typed_entries: DataFrame, stage: int, rules: PlantRules = DEFAUL
     an end time fall in groups with a null key, which count only towards the
     planned quantity.
     """
-    work = f"(stage = {int(stage)} AND NOT (entry_type <=> {sql_text(rules.idle_type)}))"
+    work = (f"(stage = {int(stage)} AND NOT (entry_type <=> {sql_text(rules.idle_type)})"
+            " AND operator IS NOT NULL AND end_ts IS NOT NULL)")
     setup = f"({work} AND entry_type = {sql_text(rules.setup_type)})"
     run = f"({work} AND entry_type = {sql_text(rules.run_type)})"
     # First pass, with the machine as a key so every buffer is fixed-width (a hash aggregation over all lines).
@@ -122,13 +128,13 @@ def earned_detail(
     """
     stage = rules.press_stage if stage is None else stage
 
-    groups = line_groups(typed_entries, stage, rules).join(
-        completed_plan_values(typed_plans, stage, rules), "order_no", "inner"
+    groups = attach_key_values(
+        line_groups(typed_entries, stage, rules), completed_plan_values(typed_plans, stage, rules),
+        ["order_no"], _GROUP, rules.salt_buckets, how="inner",
     )
-    is_work = (F.col("work_lines") > 0) & F.col("operator").isNotNull() & F.col("calc_date").isNotNull()
     groups = groups.select(
         "order_no", "operator", "calc_date", "machine", "start_ts", "end_ts", "group_planned_qty",
-        is_work.alias("is_work"),
+        (F.col("work_lines") > 0).alias("is_work"),
         F.col("planned_setup").cast("double").alias("planned_setup"),
         F.col("planned_run").cast("double").alias("planned_run"),
         "produced_qty",
@@ -136,26 +142,28 @@ def earned_detail(
         (F.col("run_hours") * F.col("plan_count")).alias("actual_run_dec"),
     )
 
-    # Order totals over the order's groups.  The window partitions hold one
-    # order's (operator, day) groups, already collapsed from its lines, so even
-    # a standing order's partition is bounded by operators x days.
+    # Always true, but it names every column: the totals below then need the same shuffled
+    # groups as the rows they are joined to, and Spark reads the log once for both.
+    groups = groups.filter(F.xxhash64(*groups.columns) >= F.lit(-(2**63)))
+
     d = rules.decimals
-    over = "OVER (PARTITION BY order_no)"
-    totals = {
-        "order_planned_qty": f"max(group_planned_qty) {over}",
-        "order_produced_qty": f"coalesce(sum(CASE WHEN is_work THEN produced_qty END) {over}, 0)",
-        "group_count": f"count(CASE WHEN is_work THEN 1 END) {over}",
-        "setup_total": f"CAST(sum(CASE WHEN is_work THEN actual_setup_dec END) {over} AS DOUBLE)",
-        "run_total": f"CAST(sum(CASE WHEN is_work THEN actual_run_dec END) {over} AS DOUBLE)",
-        "setup_total_rounded": f"CAST(sum(CASE WHEN is_work THEN bround(actual_setup_dec, {d}) END) {over} AS DOUBLE)",
-        "run_total_rounded": f"CAST(sum(CASE WHEN is_work THEN bround(actual_run_dec, {d}) END) {over} AS DOUBLE)",
-    }
-    g = groups.select("*", *[F.expr(e).alias(n) for n, e in totals.items()])
-    g = g.filter("is_work").drop("group_planned_qty", "is_work")
 
     def r(x):
         return round_half_even_sql(x, d)
 
+    totals = {
+        "order_planned_qty": "max(group_planned_qty)",
+        "order_produced_qty": "coalesce(sum(CASE WHEN is_work THEN produced_qty END), 0)",
+        "group_count": "count_if(is_work)",
+        "setup_total": "CAST(sum(CASE WHEN is_work THEN actual_setup_dec END) AS DOUBLE)",
+        "run_total": "CAST(sum(CASE WHEN is_work THEN actual_run_dec END) AS DOUBLE)",
+        "setup_total_rounded": f"CAST({exact_sum_sql(f'CASE WHEN is_work THEN {r('actual_setup_dec')} END', d)} AS DOUBLE)",
+        "run_total_rounded": f"CAST({exact_sum_sql(f'CASE WHEN is_work THEN {r('actual_run_dec')} END', d)} AS DOUBLE)",
+    }
+    per_order = groups.groupBy("order_no").agg(*[F.expr(e).alias(n) for n, e in totals.items()])
+    work = groups.filter("is_work").drop("group_planned_qty", "is_work")
+    g = attach_key_values(work, per_order, ["order_no"], _GROUP, rules.salt_buckets, how="inner")
+
     # quantities and the scaled run credit
     cap = f"{float(rules.quantity_cap)!r}D"
     g = g.selectExpr(

@@ -52,8 +52,8 @@ SELECT g.*, q.order_planned_qty,
        coalesce(sum(produced_qty) OVER o, 0) AS order_produced_qty,
        count(*) OVER o AS n,
        CAST(sum(setup_dec) OVER o AS DOUBLE) AS s_total, CAST(sum(run_dec) OVER o AS DOUBLE) AS r_total,
-       CAST(sum(round_even(setup_dec, 3)) OVER o AS DOUBLE) AS s_rounded,
-       CAST(sum(round_even(run_dec, 3)) OVER o AS DOUBLE) AS r_rounded,
+       CAST(sum(CAST({r3('CAST(setup_dec AS DOUBLE)')} AS DECIMAL(30, 3))) OVER o AS DOUBLE) AS s_rounded,
+       CAST(sum(CAST({r3('CAST(run_dec AS DOUBLE)')} AS DECIMAL(30, 3))) OVER o AS DOUBLE) AS r_rounded,
        CAST(setup_dec AS DOUBLE) AS a_setup, CAST(run_dec AS DOUBLE) AS a_run
 FROM groups g LEFT JOIN order_qty q USING (order_no)
 WINDOW o AS (PARTITION BY order_no)),

@@ -7,7 +7,8 @@ over ``buckets`` tasks: the row side gets a deterministic salt derived from a
 unique row column (so a recomputed task after an executor loss sees the same
 salt), and the per-key side, one row per key, is replicated once per salt.
 When the per-key side is small, adaptive execution still turns the join into
-a broadcast join at run time.
+a broadcast join at run time; when one salt of a key is still too large for a
+task, its skew handling splits that partition further.
 """
 
 from __future__ import annotations
@@ -24,14 +25,18 @@ def attach_key_values(
     rows: DataFrame,
     per_key: DataFrame,
     keys: Sequence[str],
-    salt_from: str,
+    salt_from: str | Sequence[str],
     buckets: int = 16,
     how: str = "left",
 ) -> DataFrame:
-    """Join ``per_key`` (unique on ``keys``) onto ``rows`` without a hot-key task."""
+    """Join ``per_key`` (unique on ``keys``) onto ``rows`` without a hot-key task.
+
+    ``salt_from`` names the column or columns that tell apart the rows of one key.
+    """
     keys = list(keys)
+    salt_from = [salt_from] if isinstance(salt_from, str) else list(salt_from)
     if buckets <= 1:
         return rows.join(per_key, keys, how)
-    salted_rows = rows.withColumn(_SALT, F.pmod(F.xxhash64(F.col(salt_from)), F.lit(buckets)).cast("int"))
+    salted_rows = rows.withColumn(_SALT, F.pmod(F.xxhash64(*salt_from), F.lit(buckets)).cast("int"))
     salted_keys = per_key.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
     return salted_rows.join(salted_keys, keys + [_SALT], how).drop(_SALT)
