@@ -15,15 +15,14 @@ ALIAS_PREFIX = "#"
 
 
 def operator_alias(name, salt: str):
-    """A salted alias: '#' and the decimal value of 60 bits of SHA-256(salt, name); null for a null name.
+    """A salted alias: '#' and the whole SHA-256 digest of salt and name; null for a null name.
 
-    An alias holds only '#' and digits, so it never equals or contains a name
-    with a letter in it.
+    The digest's letters are written as punctuation, so an alias never equals or
+    contains a name with a letter in it.
     """
     c = F.col(name) if isinstance(name, str) else name
     digest = F.sha2(F.concat(F.lit(salt), F.lit("\u0000"), c), 256)
-    number = F.conv(F.substring(digest, 1, 15), 16, 10)
-    return F.when(c.isNotNull(), F.concat(F.lit(ALIAS_PREFIX), F.lpad(number, 19, "0")))
+    return F.when(c.isNotNull(), F.concat(F.lit(ALIAS_PREFIX), F.translate(digest, "abcdef", "-_.:;+")))
 
 
 def pseudonymize_operators(cleaned: DataFrame, salt: str) -> DataFrame:

@@ -33,9 +33,12 @@ def dedupe_time_entries(raw: DataFrame) -> DataFrame:
     Keeps the group's smallest line_no with its sync time, and ``copies``.  The
     18 fields are the grouping key, so they are the kept line's own values.
     """
-    first = F.min(F.struct("line_no", "synced_at"))
-    out = raw.groupBy(*ENTRY_COLUMNS).agg(first.alias("__first"), F.count(F.lit(1)).alias("copies"))
-    return out.select("__first.line_no", "__first.synced_at", *ENTRY_COLUMNS, "copies")
+    out = raw.groupBy(*ENTRY_COLUMNS).agg(
+        F.min("line_no").alias("first_line"),
+        F.min_by("synced_at", "line_no").alias("first_sync"),
+        F.count(F.lit(1)).alias("copies"),
+    )
+    return out.select(F.col("first_line").alias("line_no"), F.col("first_sync").alias("synced_at"), *ENTRY_COLUMNS, "copies")
 
 
 def conflicting_entry_versions(raw: DataFrame) -> DataFrame:

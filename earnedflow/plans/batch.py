@@ -7,14 +7,16 @@ from storage.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earnedflow.operators import allocation, privacy, quality, rollups, sync
+from earnedflow.operators import allocation, orders, privacy, quality, rollups, sync
 from earnedflow.operators import typing as TY
 from earnedflow.plans import reports
-from earnedflow.plans.inputs import load_inputs
+from earnedflow.plans.inputs import PlantInputs, load_inputs
 from earnedflow.sources import publish, tables, text_files
 from earnedflow.workspace import run_folder
 
@@ -100,6 +102,24 @@ def over_cap_orders(spark: SparkSession, folder: str) -> DataFrame:
     return rollups.over_cap_orders(rollups.order_credit_summary(reports.detail(load_inputs(spark, folder))))
 
 
+def order_shift_allocation_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Earned hours of each order by shift and operator against its plan, to explain a machine's gap to target."""
+    return orders.order_shift_allocation(reports.detail(load_inputs(spark, folder)))
+
+
+def order_cost_variance(spark: SparkSession, folder: str) -> DataFrame:
+    """Logged cost against budget per order, to find orders that lost money."""
+    inputs = load_inputs(spark, folder)
+    entries = TY.type_entries(orders.latest_entry_versions(inputs.raw_entries))
+    return orders.order_cost_variance(entries, inputs.plans)
+
+
+def schedule_adherence(spark: SparkSession, folder: str) -> DataFrame:
+    """Real against scheduled dates per completed stage, to see where the schedule slips."""
+    inputs = load_inputs(spark, folder)
+    return orders.schedule_adherence(inputs.entries, inputs.plans)
+
+
 def report_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
     inputs = load_inputs(spark, folder)
     return quality.report_consistency_check(reports.detail(inputs), reports.mtd_shift(inputs), reports.mtd_machine(inputs))
@@ -111,17 +131,32 @@ def report_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
 REPORT_ORDER = ("machine", "business_date", "shift")
 
 
-def refresh_report(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
-    """Type both exports, compute the month-to-date report and replace the published table.
-
-    Returns the published table read back, with business_date as a date.
-    """
+def _refreshed(spark: SparkSession, inputs: PlantInputs, table_path: str | None) -> DataFrame:
+    """Replace the published report by the one of ``inputs``; the table read back, business_date as a date."""
     table_path = table_path or run_folder(spark, "published_report")
-    publish.publish_overwrite(reports.mtd_shift(load_inputs(spark, folder)), table_path, REPORT_ORDER)
+    publish.publish_overwrite(reports.mtd_shift(inputs), table_path, REPORT_ORDER)
     back = publish.read_published(spark, table_path)
     return back.withColumn("business_date", F.to_date("business_date")).select(*rollups.MTD_SHIFT_COLUMNS)
 
 
+def refresh_report(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
+    """Type both exports, compute the month-to-date report and replace the published table."""
+    return _refreshed(spark, load_inputs(spark, folder), table_path)
+
+
+def refresh_report_from_exports(
+    spark: SparkSession, entries_path: str, plans_path: str, table_path: str | None = None
+) -> DataFrame:
+    """``refresh_report`` straight from the plant's two text exports: the log's CSV and the plan's TSV files.
+
+    The files carry no sync times, so every line counts.
+    """
+    entries, plans = text_files.scan_entries_csv(spark, entries_path), text_files.scan_plans_tsv_export(spark, plans_path)
+    unsynced = F.lit(None).cast("timestamp_ntz")
+    inputs = PlantInputs(entries.withColumn("synced_at", unsynced), plans.withColumn("synced_at", unsynced))
+    return _refreshed(spark, inputs, table_path)
+
+
 def refresh_operator_report(spark: SparkSession, folder: str) -> DataFrame:
     """The variant run: short-run detail, daily per operator, month-to-date per machine; publishes nothing."""
     return reports.mtd_machine(load_inputs(spark, folder))
@@ -331,8 +366,12 @@ def earned_hours_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 # privacy
 
-def pseudonymize_operators(spark: SparkSession, folder: str, salt: str = "plant-salt", out_path: str | None = None) -> DataFrame:
-    """Write the log with operator names replaced by salted aliases; return line_no and alias read back."""
+def pseudonymize_operators(spark: SparkSession, folder: str, salt: str | None = None, out_path: str | None = None) -> DataFrame:
+    """Write the log with operator names replaced by salted aliases; return line_no and alias read back.
+
+    Without a ``salt`` a random one is used once, so the aliases can't be linked to another run's.
+    """
+    salt = salt or secrets.token_hex(32)
     out_path = out_path or run_folder(spark, "pseudonymized_log")
     privacy.pseudonymize_operators(_cleaned(spark, folder), salt).write.mode("errorifexists").parquet(out_path)
     return spark.read.parquet(out_path).select("line_no", "operator_alias")

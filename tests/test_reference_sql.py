@@ -7,6 +7,7 @@ import os
 import pytest
 
 from earnedflow.operators import allocation_sql as A
+from earnedflow.operators import orders_sql as O
 from earnedflow.operators import quality_sql as Q
 from earnedflow.operators import typing_sql as TS
 from earnedflow.plans import batch
@@ -35,6 +36,10 @@ CASES = [
     ("operator_month_ranking", batch.operator_month_ranking, A.OPERATOR_MONTH_RANKING_SQL, ["month", "operator"]),
     ("order_credit_summary", batch.order_credit_summary, A.ORDER_CREDIT_SUMMARY_SQL, ["order_no"]),
     ("over_cap_orders", batch.over_cap_orders, A.OVER_CAP_ORDERS_SQL, ["order_no"]),
+    ("order_shift_allocation_audit", batch.order_shift_allocation_audit, O.ORDER_SHIFT_ALLOCATION_SQL,
+     ["order_no", "month", "machine", "shift", "operator"]),
+    ("order_cost_variance", batch.order_cost_variance, O.ORDER_COST_VARIANCE_SQL, ["order_no"]),
+    ("schedule_adherence", batch.schedule_adherence, O.SCHEDULE_ADHERENCE_SQL, ["order_no", "stage"]),
     ("report_as_of", batch.report_as_of, A.REPORT_AS_OF_APRIL_SQL, ["business_date", "machine", "shift"]),
     ("report_changes_between", batch.report_changes_between, A.REPORT_CHANGES_APRIL_TO_MAY_SQL,
      ["business_date", "machine", "shift"]),
