@@ -49,6 +49,22 @@ _PLAN_STRICT = {
     "budgeted_cost": ("T2", P.grouped_decimal_sql),
 }
 
+
+
+def _has_bad_value(strict: dict) -> Column:
+    return F.expr(" OR ".join(f"({P.ref(c)} IS NOT NULL AND ({rule(P.ref(c))}) IS NULL)" for c, (_, rule) in strict.items()))
+
+
+def fails_entry_typing() -> Column:
+    """Whether a log line, its null tokens mapped, would fail ``type_entries``: it has its keys and a bad strict value."""
+    return F.col("order_no").isNotNull() & F.col("machine_no").isNotNull() & _has_bad_value(_ENTRY_STRICT)
+
+
+def fails_plan_typing() -> Column:
+    """Whether a plan line, its null tokens mapped, would fail ``type_plans``."""
+    return _has_bad_value(_PLAN_STRICT)
+
+
 _RAW = "__raw"
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from earnedflow.operators.typing import prepare_entries, prepare_plans
+from earnedflow.operators.typing import fails_entry_typing, prepare_entries, prepare_plans
+from earnedflow.schemas import ENTRY_COLUMNS, ENTRY_TEXT_SCHEMA
 from earnedflow.sources import tables
 
 
@@ -22,3 +23,11 @@ def test_bad_value_on_a_line_with_an_invalid_order(spark, small_dir, read, prepa
     assert prepare(good).count() <= 50
     with pytest.raises(Exception, match="cannot type " + column):
         prepare(good.union(bad)).select("order_no").collect()
+
+
+def test_lines_that_would_stop_the_typing_are_told_apart(spark):
+    # made-up log lines: good, bad hours, bad hours without a machine, impossible end time
+    changes = [{}, {"hours": "abc"}, {"hours": "abc", "machine_no": None}, {"end_ts": "31/02/2024-10:00"}]
+    rows = [tuple((({"order_no": "100001", "machine_no": "1"} | change).get(c)) for c in ENTRY_COLUMNS) for change in changes]
+    lines = spark.createDataFrame(rows, ENTRY_TEXT_SCHEMA)
+    assert [r.fails for r in lines.select(fails_entry_typing().alias("fails")).collect()] == [False, True, False, False]
