@@ -5,14 +5,15 @@ over (time, weight); its weight axis is cut into intervals that double in length
 point counts if it lies below the shingle's count.  The earliest point in each of 128
 slots forms the signature, and two signatures agree in a slot with the probability of the
 bags' weighted Jaccard similarity.  Documents that agree in a band of slots are candidates;
-their bags are then compared exactly.
+their bags are then compared exactly.  Documents on one long shared passage agree in bands that the whole family
+has; what is similar among them is found by their rarest shingles.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -23,7 +24,7 @@ from earnedflow.llm.tables import read, stored
 SHINGLE = 5
 SIMILARITY = 0.8
 SLOTS, BANDS = 128, 25  # five slots a band: at similarity 0.8 all bands miss with a chance of 5 in 100,000
-QUIET_TURNS = 2
+TURNS = 2  # they join most copies cheaply; the result doesn't depend on their number
 
 _WORD = np.zeros(256, bool)
 _WORD[[*range(48, 58), *range(97, 123), 95, *range(128, 256)]] = True
@@ -144,12 +145,49 @@ def _candidates(bands: DataFrame, turn: int) -> DataFrame:
         F.col("doc_id").alias("a"), "b", F.col("label").alias("label_a"), "label_b").distinct()
 
 
+def _values(batches):
+    """The distinct numbers of each packed bag, one per row."""
+    for batch in batches:
+        sets = [np.unique(np.frombuffer(x, np.uint32)).view(np.int32) for x in batch["bag"]]
+        size = np.array([len(x) for x in sets], np.int32)
+        yield pd.DataFrame({"doc_id": np.repeat(batch["doc_id"].to_numpy(), size), "label": np.repeat(batch["label"].to_numpy(), size),
+                            "size": np.repeat(size, size), "value": np.concatenate(sets)})
+
+
+def _remaining(bands: DataFrame, packed: DataFrame) -> DataFrame:
+    """All pairs of documents of different groups in `bands` that can be similar enough, by a prefix filter.
+
+    Shingles have one order for all documents: first those within one group, then the others from rare to frequent.
+    At the first shingle that two documents share, `rest` counts what each has from there on, and the overlap
+    can't be larger.  So the larger document needs only its first fifth of shingles, the smaller one its first ninth.
+    """
+    values = stored(bands.select("doc_id", "label").distinct().join(packed, "doc_id").mapInPandas(
+        _values, "doc_id long, label long, size int, value int"), "near_dedup")
+    across = values.groupBy("value").agg(F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high"))
+    backwards = Window.partitionBy("doc_id").orderBy(F.desc("n"), F.desc("value"))
+    first = stored(values.join(across.filter("low < high").select("value", "n"), "value").withColumn(
+        "rest", F.row_number().over(backwards)).filter(f"rest >= {SIMILARITY} * size - 1e-6").drop("n"), "near_dedup")
+    # Pairs within a value's largest group are of no use, so its members meet only those of other groups.
+    groups = first.groupBy("value", "label").count().groupBy("value").agg(
+        F.max(F.struct("count", "label")).alias("most"), F.count("*").alias("groups")).filter("groups > 1")
+    first = stored(first.join(groups, "value").select(
+        "value", "doc_id", "label", "size", "rest", (F.col("label") == F.col("most.label")).alias("main")), "near_dedup")
+    share = SIMILARITY / (1 + SIMILARITY)
+    smaller = first.filter(f"rest >= {2 * share} * size - 1e-6").alias("a")
+    able = F.expr(f"""a.value = b.value and a.label != b.label and (a.size < b.size or a.size = b.size and a.doc_id < b.doc_id)
+        and least(a.rest, b.rest) >= {share} * (a.size + b.size) - 1e-6""")
+    pairs = smaller.filter("not main").join(first.alias("b"), able).union(
+        smaller.filter("main").join(first.filter("not main").alias("b"), able))
+    return pairs.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"), F.col("a.label").alias("label_a"),
+                        F.col("b.label").alias("label_b")).distinct()
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, class_id (smallest doc_id of its group), class_size, kept (it is that one).
 
     Groups are the connected components of links of weighted Jaccard similarity 0.8 or more.  Equal bags are
-    joined first, so copies cost nothing later.  In each turn the members of a band are compared with one of
-    them; turns go on over bands that still hold several groups until QUIET_TURNS find no link.  Texts
+    joined first, so copies cost nothing later.  In each of a few turns the members of a band are compared with one
+    of them; then documents in bands that still hold several groups are compared with all that can be similar.  Texts
     without words, null ones too, stand alone.  Rows without a doc_id are left out, and rows that share one are
     one document, with any of their texts.
     """
@@ -167,22 +205,22 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     packed = stored(packed.dropDuplicates(["doc_id"]), "near_dedup")
 
     grouped = alike.select("doc_id", F.col("same_id").alias("class_id"))
-    bands, turn, quiet = bands.withColumn("label", F.col("doc_id")), 0, 0
-    while quiet < QUIET_TURNS:
+    bands = bands.withColumn("label", F.col("doc_id"))
+    for turn in range(TURNS + 1):
         compared = (
-            _candidates(bands, turn)
+            (_candidates(bands, turn) if turn < TURNS else _remaining(bands, packed))
             .join(packed.select(F.col("doc_id").alias("a"), F.col("bag").alias("bag_a")), "a")
             .join(packed.select(F.col("doc_id").alias("b"), F.col("bag").alias("bag_b")), "b")
         )
         links = stored(compared.filter(_similarity("bag_a", "bag_b") >= SIMILARITY).select(
             F.col("label_a").alias("a"), F.col("label_b").alias("b")).distinct(), "near_dedup")
-        turn += 1
         if not links.limit(1).count():
-            quiet += 1
             continue
-        quiet, joined_groups = 0, components(links)
+        joined_groups = components(links)
         grouped = stored(grouped.join(joined_groups, F.col("class_id") == F.col("node"), "left").select(
             "doc_id", F.coalesce("label", "class_id").alias("class_id")), "near_dedup")
+        if turn == TURNS:
+            break
         bands = bands.join(joined_groups.withColumnRenamed("label", "new"), F.col("label") == F.col("node"), "left").select(
             "band", "doc_id", F.coalesce("new", "label").alias("label"))
         several = bands.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high")

@@ -49,6 +49,19 @@ def test_groups_match_all_pairs(spark):
     assert got == {i: (label[i], sizes[label[i]], label[i] == i) for i in range(len(texts))}
 
 
+def test_pairs_within_a_family_on_one_passage(spark):
+    """Each two texts are similar, and all share a passage of three quarters of their shingles."""
+    draw, passage = random.Random(5), " ".join(f"p{i}" for i in range(379))
+    new = lambda n: " ".join(f"w{draw.randrange(10**9)}" for _ in range(n))
+    texts = []
+    for _ in range(200):
+        both = f"{passage} {new(30)}"
+        texts += [f"{both} {new(44)}", f"{both} {new(44)}"]
+    assert similarity(bag(texts[0]), bag(texts[1])) >= 0.8 > 0.75 > similarity(bag(texts[0]), bag(texts[2]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_duplicates(docs).collect()} == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
