@@ -27,11 +27,11 @@ KINDS = ("email", "iban", "date", "ip", "ssn", "phone", "card")
 PATTERN = re.compile(r"""(?<![A-Za-z0-9])(?:
     (?P<email>[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+)
   | (?P<iban>[A-Z]{2}[0-9]{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?)
-  | (?P<date>[0-9]{4}([-/.])[0-9]{1,2}\4[0-9]{1,2} | [0-9]{1,2}([-/.])[0-9]{1,2}\5[0-9]{4})
+  | (?P<date>[0-9]{4}(?P<ymd>[-/.])[0-9]{1,2}(?P=ymd)[0-9]{1,2} | [0-9]{1,2}(?P<dmy>[-/.])[0-9]{1,2}(?P=dmy)[0-9]{4})
   | (?P<ip>[0-9]{1,3}(?:\.[0-9]{1,3}){3})
   | (?P<ssn>[0-9]{3}-[0-9]{2}-[0-9]{4})
   | (?P<phone>\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,4}
-            | \([0-9]{3}\)[ ]?[0-9]{3}[ .-][0-9]{4} | [0-9]{3}([.-])[0-9]{3}\7[0-9]{4})
+            | \([0-9]{3}\)[ ]?[0-9]{3}[ .-][0-9]{4} | [0-9]{3}(?P<between>[.-])[0-9]{3}(?P=between)[0-9]{4})
   | (?P<card>[0-9](?:[ -]?[0-9]){12,18})
 )(?![A-Za-z0-9])""", re.VERBOSE)
 

@@ -34,6 +34,12 @@ def test_each_kind_keeps_its_format():
     assert "-".join(day[::-1]) == pseudonymized("2021-02-28", KEY)[0]
 
 
+def test_each_way_to_write_a_phone_number():
+    for value in ("+1 (202) 555-0143", "+44 20 7946 0958", "(202) 555-0143", "(202)555.0143", "202-555-0143", "202.555.0143"):
+        new, found = pseudonymized(value, KEY)
+        assert found == {"phone": 1} and new != value and re.sub("[0-9]", "0", new) == re.sub("[0-9]", "0", value)
+
+
 def test_other_text_stays():
     for text in ("", "no data", "4111 1111 1111 1112", "31/02/2021", "300.1.2.3", "GB82 WEST 1234 5698 7654 33", "a@b", "12345",
                  "000-12-3456", "x4111111111111111"):
