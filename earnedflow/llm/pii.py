@@ -35,6 +35,10 @@ PATTERN = re.compile(r"""(?<![A-Za-z0-9])(?:
   | (?P<card>[0-9](?:[ -]?[0-9]){12,18})
 )(?![A-Za-z0-9])""", re.VERBOSE)
 
+#: How cards are written.  Only these count within a longer row of digits, so that tables of numbers stay.
+CARD_LAYOUT = re.compile(r"""[0-9]{13,19} | [0-9]{4}(?:[ -][0-9]{4}){2,3}[ -][0-9]{1,4}
+  | [0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5} | [0-9]{4}(?:[ -][0-9]{3}){3}""", re.VERBOSE)
+
 FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 
 
@@ -143,21 +147,37 @@ def _card(text, key):
     return _refill(text, body + str(_luhn(body + "0")))
 
 
-_MAKERS = {"email": _email, "iban": _iban, "date": _date, "ip": _ip, "ssn": _ssn, "phone": _phone, "card": _card}
+def _card_at_start(text, key, part):
+    """The longest valid card that `text` starts with, and its pseudonym; `part` tells that digits precede it."""
+    for end in (len(text), *(i for i in reversed(range(len(text))) if text[i] in " -")):
+        if CARD_LAYOUT.fullmatch(text, 0, end) or end == len(text) and not part:
+            new = _card(text[:end], key)
+            if new is not None:
+                return text[:end], new
+    return text, None
 
 
-def pseudonymized(text: str, key: bytes) -> tuple[str, Counter]:
-    """The text with its personal data replaced, and how many of each kind there were."""
-    found = Counter()
+_MAKERS = {"email": _email, "iban": _iban, "date": _date, "ip": _ip, "ssn": _ssn, "phone": _phone}
 
-    def replace(m):
-        new = _MAKERS[m.lastgroup](m[0], key)
-        if new is None:
-            return m[0]
-        found[m.lastgroup] += 1
-        return new
 
-    return (PATTERN.sub(replace, text) if re.search("[0-9@]", text) else text), found
+def pseudonymized(text: str, key: bytes) -> tuple[str, Counter]:
+    """The text with its personal data replaced, and how many of each kind there were."""
+    found, out, done, at, refused = Counter(), [], 0, 0, 0
+    if not re.search("[0-9@]", text):
+        return text, found
+    while m := PATTERN.search(text, at):
+        kind, old, at = m.lastgroup, m[0], m.end()
+        if kind == "card":
+            old, new = _card_at_start(old, key, m.start() < refused)
+            if new is None:  # something else may start at the next separator
+                refused, at = at, m.start() + re.match("[0-9]+", old).end()
+        else:
+            new = _MAKERS[kind](old, key)
+        if new is not None:
+            out += [text[done:m.start()], new]
+            done = at = m.start() + len(old)
+            found[kind] += 1
+    return "".join(out) + text[done:], found
 
 
 def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:

@@ -40,6 +40,15 @@ def test_each_way_to_write_a_phone_number():
         assert found == {"phone": 1} and new != value and re.sub("[0-9]", "0", new) == re.sub("[0-9]", "0", value)
 
 
+def test_cards_beside_other_digits():
+    for card in ("4111 1111 1111 1111", "4111-1111-1111-1111", "4111111111111111", "3782 822463 10005"):
+        new = pseudonymized(card, KEY)[0]
+        for text in ("{} 12/25", "{} 12/25 737", "{}-12/25", "12/25 {}", "no. 7 {}", "{} 12/25, {} 01/27"):
+            assert pseudonymized(text.format(card, card), KEY) == (text.format(new, new), {"card": text.count("{}")}), (text, card)
+    numbers = "10 12 15 18 22 25 31 40 44 57 61 68 70 75 83 90 91 96"
+    assert pseudonymized(numbers, KEY) == (numbers, {})
+
+
 def test_other_text_stays():
     for text in ("", "no data", "4111 1111 1111 1112", "31/02/2021", "300.1.2.3", "GB82 WEST 1234 5698 7654 33", "a@b", "12345",
                  "000-12-3456", "x4111111111111111"):
