@@ -33,7 +33,7 @@ PATTERN = re.compile(r"""(?<![A-Za-z0-9])(?:
   | (?P<phone>\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,4}
             | \([0-9]{3}\)[ ]?[0-9]{3}[ .-][0-9]{4} | [0-9]{3}(?P<between>[.-])[0-9]{3}(?P=between)[0-9]{4})
   | (?P<card>[0-9](?:[ -]?[0-9]){12,18})
-)(?![A-Za-z0-9])""", re.VERBOSE)
+)(?:(?![A-Za-z0-9]) | (?(date)(?=T[0-9])|(?!)))""", re.VERBOSE)
 
 #: How cards are written.  Only these count within a longer row of digits, so that tables of numbers stay.
 CARD_LAYOUT = re.compile(r"""[0-9]{13,19} | [0-9]{4}(?:[ -][0-9]{4}){2,3}[ -][0-9]{1,4}

@@ -49,6 +49,13 @@ def test_cards_beside_other_digits():
     assert pseudonymized(numbers, KEY) == (numbers, {})
 
 
+def test_date_in_a_timestamp():
+    new = pseudonymized("2021-02-28", KEY)[0]
+    assert pseudonymized("at 2021-02-28T10:00:00Z", KEY) == (f"at {new}T10:00:00Z", {"date": 1})
+    for text in ("2021-02-28Tue", "2021-02-28x", "078-05-1120T1", "192.0.2.17T1", "4111111111111111T1"):
+        assert pseudonymized(text, KEY) == (text, {})
+
+
 def test_other_text_stays():
     for text in ("", "no data", "4111 1111 1111 1112", "31/02/2021", "300.1.2.3", "GB82 WEST 1234 5698 7654 33", "a@b", "12345",
                  "000-12-3456", "x4111111111111111"):
