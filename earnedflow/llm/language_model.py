@@ -20,12 +20,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earnedflow.llm import hidden_markov as hmm
-from earnedflow.llm.bytehash import chunks, joined, runs, span_hashes
+from earnedflow.llm.bytehash import chunks, joined, mixed, runs, span_hashes
 from earnedflow.llm.tables import read, stored
 
 CLASSES = 4096  # the last one is the end of a text
 STATES, PASSES = 8, 2
-#: Baum-Welch reads texts in pieces of this many words; the first model comes from START_PIECES of them.
+#: Baum-Welch reads texts in pieces of this many words; the first model comes from about START_PIECES of them.
 PIECE, START_PIECES = 256, 2000
 
 _U = np.uint64
@@ -115,14 +115,35 @@ def _pieces(row) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return classes, np.repeat(starts, times) + place * PIECE, np.minimum(PIECE, np.repeat(lengths, times) - place * PIECE)
 
 
+def _starting_pieces(blocks: DataFrame) -> list[np.ndarray]:
+    """About START_PIECES pieces of the training texts of all blocks, the same ones however texts are dealt to blocks.
+
+    A piece is taken by a hash of its doc_id and its number in the text; those without a doc_id are taken by chance.
+    """
+    pieces = blocks.selectExpr(f"""sum(aggregate(zip_with(lengths, held_out, (n, h) -> if(h, 0L, ceil(n / {PIECE}))), 0L,
+        (a, b) -> a + b)) as n""").first()["n"]
+    share = START_PIECES / (pieces or 1)
+
+    def picked(batches):
+        for batch in batches:
+            for row in batch.itertuples():
+                classes, starts, lengths = _pieces(row)
+                learn = ~np.array(row.held_out, bool)
+                times = -(-np.array(row.lengths)[learn] // PIECE)
+                place = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+                key = mixed(np.repeat(np.array(row.ids, np.int64)[learn], times).view(_U) + mixed(place.astype(_U)))
+                take = np.flatnonzero((key >> _U(11)) / 2.0**53 < share)
+                yield pd.DataFrame({"key": key[take].view(np.int64),
+                                    "piece": [classes[starts[i]:starts[i] + lengths[i]].tobytes() for i in take]})
+
+    ids = F.expr("transform(doc_ids, (x, i) -> if(x is null, xxhash64(block, i), xxhash64(x)))").alias("ids")
+    rows = blocks.select(ids, "lengths", "held_out", "words", "tokens").mapInPandas(picked, "key long, piece binary").collect()
+    return [np.frombuffer(r.piece, np.int32) for r in sorted(rows, key=lambda r: (r.key, bytes(r.piece)))]
+
+
 def _learned(blocks: DataFrame) -> hmm.Model | None:
-    """A first model from some pieces of some blocks, then Baum-Welch passes over all training texts."""
-    some = blocks.select("lengths", "held_out", "words", "tokens").orderBy("block").limit(3).collect()
-    parts = []
-    for row in some:
-        classes, starts, lengths = _pieces(row)
-        pick = np.random.default_rng(0).permutation(len(starts))[:START_PIECES // len(some)]
-        parts += [classes[starts[i]:starts[i] + lengths[i]] for i in pick]
+    """A first model from some pieces of all blocks, then Baum-Welch passes over all training texts."""
+    parts = _starting_pieces(blocks)
     if not parts:
         return None
     lengths = np.array([len(p) for p in parts])

@@ -9,10 +9,11 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from earnedflow.llm import hidden_markov as hmm
-from earnedflow.llm.language_model import document_scores, language_model_scores
+from earnedflow.llm.language_model import _blocks, _learned, _starting_pieces, document_scores, language_model_scores
 
 
 def test_forward_and_counts_match_all_paths():
@@ -37,6 +38,24 @@ def test_forward_and_counts_match_all_paths():
     assert got.first.sum() == pytest.approx(3) and got.moves.sum() == pytest.approx(3)
 
 
+def made_blocks(spark, docs, size):
+    """Blocks of `size` documents each, numbered in order."""
+    frame = pd.DataFrame(docs, columns=["doc_id", "held_out", "text"])
+    blocks = pd.concat(_blocks(frame.iloc[i:i + size] for i in range(0, len(frame), size)))
+    blocks["block"] = range(len(blocks))
+    return spark.createDataFrame(blocks, """block long, doc_ids array<long>, held_out array<boolean>, lengths array<int>,
+        n_words int, words binary, seen binary, tokens binary""")
+
+
+def test_first_model_comes_from_all_blocks(spark):
+    docs = [(i, i < 6, f"some words {i} " * (i + 1)) for i in range(12)]
+    assert _learned(made_blocks(spark, docs, 2)) is not None, "the first three blocks are held out"
+    assert _learned(made_blocks(spark, docs[:6], 2)) is None
+    many = [(i, i % 5 == 1, f"word{i} other{i % 7} " * (i % 3 + 1)) for i in range(6000)]
+    one, other = (_starting_pieces(made_blocks(spark, many, size)) for size in (6000, 700))
+    assert 1800 < len(one) < 2200 and [x.tolist() for x in one] == [x.tolist() for x in other]
+
+
 def test_scores_of_the_table(spark, medium_dir):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{medium_dir}/documents.parquet").collect()}
     words = {i: re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t)) + [None] for i, t in texts.items()}
