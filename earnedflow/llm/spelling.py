@@ -23,7 +23,7 @@ SHORTEST = 7
 LEAST_TIMES = 2
 TIMES_MORE = 10
 
-#: Words in a cell, about.  Cells come from a sample of this many words, which is enough for ten thousand of them.
+#: Words in a cell, about.  They are cut from a sample of about 200,000 words, drawn by a hash: enough for ten thousand cells.
 CELL_WORDS = 50_000
 SAMPLE_WORDS = 200_000
 _SEARCHED_AT_ONCE = 48
@@ -129,17 +129,23 @@ def one_edit(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return front + back >= a.shape[1]
 
 
+def same_counts(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct letter counts of the rows of code points, the row numbers sorted by them, and how many rows have each."""
+    counts = letter_counts(letters)
+    keys = counts.view(np.int64)
+    order = np.lexsort(keys.T)
+    new = np.ones(len(order), bool)
+    new[1:] = (keys[order[1:]] != keys[order[:-1]]).any(1)
+    first = np.flatnonzero(new)
+    return counts[order[first]], order, np.diff(first, append=len(order))
+
+
 def near_pairs(points: np.ndarray, searched: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Row numbers of all pairs of words one edit apart, given as code points.
 
     Words with the same letter counts are looked up once.
     """
-    grouped = []
-    for letters in (points, searched):
-        distinct, of = np.unique(letter_counts(letters), axis=0, return_inverse=True)
-        of = of.ravel()
-        grouped.append((distinct, np.argsort(of, kind="stable"), np.bincount(of, minlength=len(distinct))))
-    (p_counts, p_rows, p_sizes), (s_counts, s_rows, s_sizes) = grouped
+    (p_counts, p_rows, p_sizes), (s_counts, s_rows, s_sizes) = same_counts(points), same_counts(searched)
     p_first, s_first = np.cumsum(p_sizes) - p_sizes, np.cumsum(s_sizes) - s_sizes
     found = [(np.zeros(0, np.int64),) * 2]
     for p, s in close_counts(p_counts, s_counts, 2 if points.shape[1] == searched.shape[1] else 1):
@@ -159,19 +165,24 @@ def near_pairs(points: np.ndarray, searched: np.ndarray) -> tuple[np.ndarray, np
 def near_words(words: DataFrame, cell_words: int = CELL_WORDS) -> DataFrame:
     """(word, near, near_n) for each two words of `words` (word, n; distinct, not null) that are one edit apart, both ways round."""
     total = words.count()
-    sample = words.select("word").orderBy(F.xxhash64("word")).limit(SAMPLE_WORDS).toPandas()["word"]
+    drawn = F.pmod(F.xxhash64("word"), F.lit(max(1, total))) < SAMPLE_WORDS
+    sample = words.select("word").filter(drawn).toPandas()["word"]
     by_length = [letter_counts(codes(list(same), n)) for n, same in sample.groupby(sample.str.len())]
     counts = np.concatenate(by_length) if by_length else np.zeros((0, _COUNTS), np.int8)
     tree = cells(counts, max(20, cell_words * len(counts) // max(1, total)))
 
     def dealt(batches):
         for batch in batches:
-            for n, same in batch.groupby(batch["word"].str.len()):
-                counts = letter_counts(codes(list(same["word"]), n))
+            found = []
+            for n, rows in batch.groupby(batch["word"].str.len()).indices.items():
+                counts = letter_counts(codes(batch["word"].to_numpy()[rows], n))
                 # A word lies in one cell, and is looked up among words as long (in reach of two) or longer by one (of one).
                 for role, length, most in ((0, n, 0), (1, n, 2), (2, n + 1, 1)):
-                    for number, rows in tree.reached(counts, most):
-                        yield same.iloc[rows].assign(length=length, cell=number, role=role).astype({"word": object})
+                    found += [(rows[at], (length, cell, role)) for cell, at in tree.reached(counts, most)]
+            if found:
+                where = np.repeat([at for _, at in found], [len(rows) for rows, _ in found], axis=0)
+                copies = batch.iloc[np.concatenate([rows for rows, _ in found])]
+                yield copies.assign(length=where[:, 0], cell=where[:, 1], role=where[:, 2]).astype({"word": object})
 
     def compared(same: pd.DataFrame) -> pd.DataFrame:
         roles = [same[same["role"] == role] for role in range(3)]
