@@ -9,7 +9,9 @@ map-side partial aggregation before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import unicodedata
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -238,18 +240,14 @@ def approx_duration_quantiles(typed: DataFrame, accuracy: int = 10000) -> DataFr
     )
 
 
-def _normal_form_udf():
-    from pyspark.sql.functions import pandas_udf
-
-    @pandas_udf(T.StringType())
-    def normal_form(values):
-        import unicodedata
+def normal_label(label: str | None) -> str | None:
+    """Unicode NFC, trimmed, inner white space as one space, lower case."""
+    return None if label is None else " ".join(unicodedata.normalize("NFC", label).split()).lower()
 
-        return values.map(
-            lambda v: None if v is None else " ".join(unicodedata.normalize("NFC", v).split()).lower()
-        )
 
-    return normal_form
+def normal_form(c: str) -> Column:
+    """``normal_label`` of a column, in Arrow batches; meant for distinct values, not for every line."""
+    return F.pandas_udf(lambda values: values.map(normal_label), T.StringType())(c)
 
 
 def label_variants(cleaned: DataFrame, columns=("operator", "entry_type")) -> DataFrame:
@@ -260,7 +258,6 @@ def label_variants(cleaned: DataFrame, columns=("operator", "entry_type")) -> Da
     aggregation), so the Arrow-batched normalization runs once per distinct
     value, not per line.
     """
-    normal_form = _normal_form_udf()
     parts = [
         cleaned.filter(F.col(c).isNotNull())
         .groupBy(F.col(c).alias("value"))

@@ -9,11 +9,10 @@ from __future__ import annotations
 
 import secrets
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earnedflow.operators import allocation, orders, privacy, quality, rollups, sync
+from earnedflow.operators import allocation, intervals, orders, privacy, quality, reconciliation, rollups, sync
 from earnedflow.operators import typing as TY
 from earnedflow.plans import reports
 from earnedflow.plans.inputs import PlantInputs, load_inputs
@@ -120,6 +119,45 @@ def schedule_adherence(spark: SparkSession, folder: str) -> DataFrame:
     return orders.schedule_adherence(inputs.entries, inputs.plans)
 
 
+def log_to_report_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Every logged hour traced to the published report or to the rule that left it out."""
+    inputs = load_inputs(spark, folder)
+    return reconciliation.log_to_report_reconciliation(inputs.raw_entries, inputs.plans)
+
+
+def cleaned_report_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """The published report beside the one that clean exports would give.
+
+    Clean means without repeated or edited lines, label variants and double plans.
+    """
+    inputs = load_inputs(spark, folder)
+    rules = reconciliation.normal_rules(inputs.rules)
+    entries = TY.type_entries(reconciliation.cleaned_entries(inputs.raw_entries), rules)
+    plans = reconciliation.last_completed_plans(TY.type_plans(reconciliation.cleaned_plans(inputs.raw_plans), rules), rules)
+    return reconciliation.report_comparison(reports.mtd_shift(inputs), reports.report(entries, plans, rules))
+
+
+# when work happened, from the current version of each entry
+
+def _current_entries(spark: SparkSession, folder: str) -> DataFrame:
+    return TY.type_entries(orders.latest_entry_versions(tables.read_time_entries(spark, folder)))
+
+
+def operator_double_booking(spark: SparkSession, folder: str) -> DataFrame:
+    """Time that operators log on several machines at once, which inflates their share of earned hours."""
+    return intervals.operator_double_booking(_current_entries(spark, folder))
+
+
+def order_waiting_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Worked and waiting time of each order, to see where orders get stuck."""
+    return intervals.order_waiting_time(_current_entries(spark, folder))
+
+
+def repeated_setups(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders that were taken off a machine and set up again, though only one setup is credited."""
+    return intervals.repeated_setups(_current_entries(spark, folder))
+
+
 def report_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
     inputs = load_inputs(spark, folder)
     return quality.report_consistency_check(reports.detail(inputs), reports.mtd_shift(inputs), reports.mtd_machine(inputs))
@@ -404,16 +442,6 @@ def quarantine_entry_sync_lines(spark: SparkSession, folder: str, out_folder: st
     return spark.read.parquet(f"{out_folder}/quarantined")
 
 
-def _is_published(spark: SparkSession, table_path: str) -> bool:
-    try:
-        publish.read_published(spark, table_path)
-        return True
-    except AnalysisException as e:
-        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return False
-        raise
-
-
 def merge_entry_sync(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
     """Upsert the log's sync lines into the merged log table by entry id; return the table read back.
 
@@ -423,7 +451,7 @@ def merge_entry_sync(spark: SparkSession, folder: str, table_path: str | None =
     """
     table_path = table_path or run_folder(spark, "merged_log")
     scanned = text_files.scan_entry_sync_lines(tables.read_entry_sync_lines(spark, folder), strict_width=False)
-    if _is_published(spark, table_path):
+    if publish.is_published(spark, table_path):
         landed = publish.read_published(spark, table_path)
     else:
         landed = tables.read_time_entries(spark, folder)
@@ -442,7 +470,7 @@ def merge_plan_sync(spark: SparkSession, folder: str, table_path: str | None = N
     """
     table_path = table_path or run_folder(spark, "merged_plan")
     scanned = text_files.scan_plan_sync_lines(tables.read_plan_sync_lines(spark, folder), strict_width=False)
-    if _is_published(spark, table_path):
+    if publish.is_published(spark, table_path):
         landed = publish.read_published(spark, table_path)
     else:
         landed = tables.read_order_plans(spark, folder)

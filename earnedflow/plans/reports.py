@@ -4,10 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from earnedflow.config import DEFAULT_RULES, PlantRules
 from earnedflow.operators import allocation, rollups
 from earnedflow.plans.inputs import PlantInputs
 
 
+def report(typed_entries: DataFrame, typed_plans: DataFrame, rules: PlantRules = DEFAULT_RULES) -> DataFrame:
+    """The published report, month-to-date per machine and shift, of a typed log and plan."""
+    return rollups.mtd_by_shift(rollups.daily_by_shift(allocation.earned_detail(typed_entries, typed_plans, rules), rules), rules)
+
+
 def detail(inputs: PlantInputs, stage: int | None = None) -> DataFrame:
     return allocation.earned_detail(inputs.entries, inputs.plans, inputs.rules, stage=stage)
 

@@ -31,16 +31,38 @@ def _plan_text(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _scans(df):
+    """The columns that each scan of the final plan reads, after the query ran; a reused shuffle reads nothing again."""
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan()
+    found, todo = [], [plan]
+    while todo:
+        node = todo.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            found.append(set(node.requiredSchema().fieldNames()))
+        if kind == "AdaptiveSparkPlanExec":
+            todo.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            todo.append(node.plan())
+        elif kind != "ReusedExchangeExec":
+            todo += [node.children().apply(i) for i in range(node.children().size())]
+    return found
+
+
 def test_report_plan_has_no_python_and_reads_the_log_once(spark, small_dir):
-    plan = _plan_text(batch.mtd_by_shift(spark, small_dir))
+    report = batch.mtd_by_shift(spark, small_dir)
+    assert len([columns for columns in _scans(report) if "operator" in columns]) == 1
+    plan = _plan_text(report)
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert plan.count("time_entries.parquet") == 1
 
 
-def test_scans_prune_columns(spark, small_dir):
-    df = batch.hours_by_entry_type_daily(spark, small_dir)
-    plan = _plan_text(df)
-    assert "total_cost" not in plan.split("ReadSchema")[1].split("\n")[0]
+def test_scans_read_only_the_columns_that_a_job_needs(spark, small_dir):
+    needed = {"order_no", "machine_no", "machine", "end_ts", "entry_type", "hours"}
+    # typing fails on a value that it can't read in any of these, whoever asks
+    checked = {"planned_qty", "produced_qty", "hourly_cost", "total_cost"}
+    assert _scans(batch.hours_by_entry_type_daily(spark, small_dir)) == [needed | checked]
+    assert _scans(batch.dropped_entry_lines(spark, small_dir)) == [{"line_no", "order_no", "machine_no"}]
 
 
 def test_report_plans_never_funnel_into_one_partition(spark, small_dir):

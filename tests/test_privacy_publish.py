@@ -50,9 +50,47 @@ def test_publish_overwrite_replaces_and_survives_a_failed_run(spark, scratch_dir
     with pytest.raises(Exception):
         publish.publish_overwrite(failing, table)
     assert [tuple(r) for r in publish.read_published(spark, table).collect()] == [(2, 2.5)]
-    assert [tuple(r) for r in spark.read.option("recursiveFileLookup", True).parquet(table).collect()] == [(2, 2.5)]
+    old = publish.read_published(spark, table)
     publish.publish_overwrite(second.limit(0), table)
     assert publish.read_published(spark, table).count() == 0
+    assert [tuple(r) for r in old.collect()] == [(2, 2.5)]
+
+
+def test_reading_the_whole_folder_never_mixes_versions(spark, scratch_dir):
+    table = os.path.join(scratch_dir, "report")
+    for n in (1, 2):
+        publish.publish_overwrite(spark.createDataFrame([(n,)], "n int"), table)
+    found = spark.read.schema("n int").option("recursiveFileLookup", True).parquet(table)
+    assert found.count() == 0
+
+
+@pytest.mark.parametrize("failing_write", [1, 2])
+def test_a_failure_at_any_write_leaves_the_old_table(spark, scratch_dir, monkeypatch, failing_write):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    table = os.path.join(scratch_dir, "report")
+    assert not publish.is_published(spark, table)
+    publish.publish_overwrite(spark.createDataFrame([(1,)], "n int"), table)
+    writes = []
+
+    def stopping(write):
+        def stopped(self, *args, **options):
+            writes.append(write)
+            if len(writes) == failing_write:
+                raise OSError("storage is full")
+            return write(self, *args, **options)
+
+        return stopped
+
+    for name in ("parquet", "json"):
+        monkeypatch.setattr(DataFrameWriter, name, stopping(getattr(DataFrameWriter, name)))
+    doubled = publish.read_published(spark, table).selectExpr("n * 2 AS n")
+    with pytest.raises(OSError):
+        publish.publish_overwrite(doubled, table)
+    assert [r.n for r in publish.read_published(spark, table).collect()] == [1]
+    publish.publish_overwrite(doubled, table)
+    assert [r.n for r in publish.read_published(spark, table).collect()] == [2]
+    assert len(writes) == failing_write + 2
 
 
 def test_month_partitions_replace_only_given_months(spark, scratch_dir):

@@ -7,8 +7,10 @@ import os
 import pytest
 
 from earnedflow.operators import allocation_sql as A
+from earnedflow.operators import intervals_sql as I
 from earnedflow.operators import orders_sql as O
 from earnedflow.operators import quality_sql as Q
+from earnedflow.operators import reconciliation_sql as R
 from earnedflow.operators import typing_sql as TS
 from earnedflow.plans import batch
 from tests.oracle import compare
@@ -66,6 +68,13 @@ CASES = [
     ("label_variants", batch.label_variants, Q.LABEL_VARIANTS_SQL, ["column_name", "value"]),
     ("machine_utilization_daily", batch.machine_utilization_daily, Q.MACHINE_UTILIZATION_DAILY_SQL,
      ["machine", "business_date"]),
+    ("operator_double_booking", batch.operator_double_booking, I.OPERATOR_DOUBLE_BOOKING_SQL, ["operator_no", "work_date"]),
+    ("order_waiting_time", batch.order_waiting_time, I.ORDER_WAITING_TIME_SQL, ["order_no"]),
+    ("repeated_setups", batch.repeated_setups, I.REPEATED_SETUPS_SQL, ["order_no", "stage"]),
+    ("log_to_report_reconciliation", batch.log_to_report_reconciliation, R.LOG_TO_REPORT_RECONCILIATION_SQL,
+     ["machine", "month", "outcome"]),
+    ("cleaned_report_comparison", batch.cleaned_report_comparison, R.CLEANED_REPORT_COMPARISON_SQL,
+     ["business_date", "machine", "shift"]),
 ]
 
 
