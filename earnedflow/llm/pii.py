@@ -39,6 +39,21 @@ PATTERN = re.compile(r"""(?<![A-Za-z0-9])(?:
 CARD_LAYOUT = re.compile(r"""[0-9]{13,19} | [0-9]{4}(?:[ -][0-9]{4}){2,3}[ -][0-9]{1,4}
   | [0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5} | [0-9]{4}(?:[ -][0-9]{3}){3}""", re.VERBOSE)
 
+#: Length of an international bank account number by country.
+IBAN_LENGTH = {code: int(n) for code, n in re.findall("([A-Z]{2})([0-9]{2})", """
+    AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DK18 DO28 EE20 EG29 ES24 FI18 FO18 FR27
+    GB22 GE22 GI23 GL18 GR27 GT28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20 LB28 LC32 LI21 LT20 LU20 LV21 MC27 MD24
+    ME22 MK19 MR27 MT31 MU30 NL18 NO15 PK24 PL28 PS29 PT25 QA29 RO24 RS22 SA24 SC31 SE24 SI19 SK24 SM27 TN24 TR26 UA29 VA22
+    VG24 XK20""")}
+
+#: Country calling codes of one or two digits; all others have three.
+SHORT_CALLING_CODES = set("""1 7 20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 60 61 62 63 64 65
+    66 81 82 84 86 90 91 92 93 94 95 98""".split())
+#: Most digits of a phone number after the calling code, where that isn't 11.
+NATIONAL_DIGITS = {"1": 10, "7": 10, "27": 9, "31": 9, "32": 9, "33": 9, "34": 9, "36": 9, "40": 9, "41": 9, "44": 10, "45": 8,
+                   "46": 9, "47": 8, "48": 9, "52": 10, "56": 9, "57": 10, "61": 9, "65": 8, "66": 9, "81": 10, "82": 10,
+                   "90": 10, "91": 10, "351": 9, "353": 9, "420": 9, "421": 9}
+
 FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 
 
@@ -93,7 +108,7 @@ def _email(text, key):
 
 def _iban(text, key):
     bare = text.replace(" ", "")
-    if not 15 <= len(bare) <= 34 or _mod97(bare) != 1:
+    if len(bare) != IBAN_LENGTH.get(bare[:2], max(15, min(34, len(bare)))) or _mod97(bare) != 1:
         return None
     body = _characters(bare[4:], key, "iban" + bare[:2])
     return _refill(text, f"{bare[:2]}{98 - _mod97(bare[:2] + '00' + body):02d}{body}")
@@ -132,11 +147,19 @@ def _ssn(text, key):
     return f"{area + (area >= 666):03d}-{n // 9999 % 99 + 1:02d}-{n % 9999 + 1:04d}"
 
 
-def _phone(text, key):
-    country = re.match(r"\+[0-9]{1,3}(?=[ .(-])|\+[0-9]|", text)[0]
-    if not 7 <= sum(c.isdigit() for c in text) <= 15:
+def _calling_code(text):
+    """The calling code that a phone number starts with, without its plus; national numbers are taken to be of +1."""
+    digits = re.sub("[^0-9]", "", text[:6])
+    return next((digits[:n] for n in (1, 2) if digits[:n] in SHORT_CALLING_CODES), digits[:3]) if text[0] == "+" else "1"
+
+
+def _phone(text, key, most=None):
+    """`most` is the number of digits that may follow the calling code, if not as many as any number may have."""
+    code = _calling_code(text)
+    national = text[re.match(r"\+?" + r"[ .-]?".join(code), text).end():] if text[0] == "+" else text
+    if not 6 <= sum(c.isdigit() for c in national) <= (most or 15 - len(code)):
         return None
-    return country + _characters(text[len(country):], key, "phone" + country)
+    return text[:len(text) - len(national)] + _characters(national, key, "phone" + code)
 
 
 def _card(text, key):
@@ -148,8 +171,12 @@ def _card(text, key):
 
 
 def _card_at_start(text, key, part):
-    """The longest valid card that `text` starts with, and its pseudonym; `part` tells that digits precede it."""
-    for end in (len(text), *(i for i in reversed(range(len(text))) if text[i] in " -")):
+    """The valid card that `text` starts with, and its pseudonym; `part` tells that digits precede it.
+
+    The usual length for its first digits is tried before the others, from the longest on.
+    """
+    usual = {"34": 15, "37": 15, "30": 14, "36": 14, "38": 14}.get(re.sub("[ -]", "", text[:3])[:2], 16)
+    for end in sorted(_ends(text, " -"), key=lambda end: sum(c.isdigit() for c in text[:end]) != usual):
         if CARD_LAYOUT.fullmatch(text, 0, end) or end == len(text) and not part:
             new = _card(text[:end], key)
             if new is not None:
@@ -157,7 +184,29 @@ def _card_at_start(text, key, part):
     return text, None
 
 
-_MAKERS = {"email": _email, "iban": _iban, "date": _date, "ip": _ip, "ssn": _ssn, "phone": _phone}
+def _ends(text, separators):
+    """The length of `text`, then where its separators are, from the last to the first."""
+    return len(text), *(i for i in reversed(range(len(text))) if text[i] in separators)
+
+
+def _iban_at_start(text, key, part):
+    """The valid account number that `text` starts with, and its pseudonym; more words may follow it."""
+    return next(((text[:end], new) for end in _ends(text, " ") if (new := _iban(text[:end], key))), (text, None))
+
+
+def _phone_at_start(text, key, part):
+    """The longest phone number that `text` starts with and that its country can have, and its pseudonym.
+
+    Without one the whole text counts, if it isn't too long for any country: better a strange number replaced than left.
+    """
+    most = NATIONAL_DIGITS.get(_calling_code(text), 11)
+    found = ((text[:end], new) for end in _ends(text, " .-") if (new := _phone(text[:end], key, most)))
+    return next(found, (text, _phone(text, key)))
+
+
+_MAKERS = {"email": _email, "date": _date, "ip": _ip, "ssn": _ssn}
+#: Kinds whose pattern may run on into what follows.
+_MAKERS_AT_START = {"iban": _iban_at_start, "phone": _phone_at_start, "card": _card_at_start}
 
 
 def pseudonymized(text: str, key: bytes) -> tuple[str, Counter]:
@@ -167,10 +216,10 @@ def pseudonymized(text: str, key: bytes) -> tuple[str, Counter]:
         return text, found
     while m := PATTERN.search(text, at):
         kind, old, at = m.lastgroup, m[0], m.end()
-        if kind == "card":
-            old, new = _card_at_start(old, key, m.start() < refused)
+        if kind in _MAKERS_AT_START:
+            old, new = _MAKERS_AT_START[kind](old, key, m.start() < refused)
             if new is None:  # something else may start at the next separator
-                refused, at = at, m.start() + re.match("[0-9]+", old).end()
+                refused, at = at, m.start() + re.match("[^A-Za-z0-9]*[A-Za-z0-9]+", old).end()
         else:
             new = _MAKERS[kind](old, key)
         if new is not None:
@@ -184,7 +233,8 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     """One row per row of `docs`: doc_id, text with pseudonyms, n_replaced, and a count for each kind.
 
     E-mail names, IBANs, dates from 1900 to 2099, IPv4 addresses, US social security numbers, phone
-    numbers and payment cards are replaced where valid; everything else stays as it is.  Null texts stay null.
+    numbers and payment cards are replaced where valid; everything else stays as it is.  Null texts stay null, and rows
+    that repeat are replaced alike.
     """
     def replaced(batches):
         for batch in batches:

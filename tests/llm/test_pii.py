@@ -49,6 +49,25 @@ def test_cards_beside_other_digits():
     assert pseudonymized(numbers, KEY) == (numbers, {})
 
 
+def test_each_kind_beside_every_other_and_beside_plain_text():
+    values = VALUES | {"phone": "+44 20 7946 0958", "iban": "BE68 5390 0754 7034"}
+    new = {kind: pseudonymized(value, KEY)[0] for kind, value in values.items()}
+    for kind, value in values.items():
+        for other in values:
+            expected = (f"{new[kind]} {new[other]}", {kind: 2} if kind == other else {kind: 1, other: 1})
+            assert pseudonymized(f"{value} {values[other]}", KEY) == expected
+        for after in ("10 times", "AND more", "and 7", "2021", "x"):
+            for before in ("call", "no. 12", "A1"):
+                assert pseudonymized(f"{before} {value} {after}", KEY) == (f"{before} {new[kind]} {after}", {kind: 1})
+
+
+def test_phone_numbers_are_linked_however_they_are_written():
+    digits = lambda text: re.sub("[^0-9]", "", pseudonymized(text, KEY)[0])
+    assert digits("+44 20 7946 0958") == digits("+442079460958") == digits("+44 (20) 7946-0958")
+    assert digits("+1 202 555 0143") == digits("+12025550143") == "1" + digits("(202) 555-0143") == "1" + digits("202-555-0143")
+    assert digits("+351 21 123 4567") == digits("+351211234567")
+
+
 def test_date_in_a_timestamp():
     new = pseudonymized("2021-02-28", KEY)[0]
     assert pseudonymized("at 2021-02-28T10:00:00Z", KEY) == (f"at {new}T10:00:00Z", {"date": 1})
@@ -62,6 +81,13 @@ def test_other_text_stays():
         assert pseudonymized(text, KEY) == (text, {})
 
 
+def test_long_text_and_empty_table(spark):
+    text = "see 4111 1111 1111 1111 or 7 more, " * 30_000
+    new, found = pseudonymized(text, KEY)
+    assert found == {"card": 30_000} and len(new) == len(text)
+    assert pseudonymize(spark.createDataFrame([], "doc_id long, text string"), KEY).count() == 0
+
+
 def test_rows(spark):
     rows = [(1, VALUES["card"], 1), (2, None, 1), (None, "card " + VALUES["card"], 1), (3, "", 1)]
     got = pseudonymize(spark.createDataFrame(rows, "doc_id long, text string, n_card int"), KEY).collect()
