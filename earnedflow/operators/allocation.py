@@ -127,9 +127,15 @@ def earned_detail(
     most 30 minutes get a shift, with the group's duration).
     """
     stage = rules.press_stage if stage is None else stage
+    return detail_of_groups(line_groups(typed_entries, stage, rules), typed_plans, stage, rules, shift_rule)
 
+
+def detail_of_groups(
+    groups: DataFrame, typed_plans: DataFrame, stage: int, rules: PlantRules = DEFAULT_RULES, shift_rule: str = "start"
+) -> DataFrame:
+    """``earned_detail`` from the orders' ``line_groups``; it needs all groups of each order, but no other orders."""
     groups = attach_key_values(
-        line_groups(typed_entries, stage, rules), completed_plan_values(typed_plans, stage, rules),
+        groups, completed_plan_values(typed_plans, stage, rules),
         ["order_no"], _GROUP, rules.salt_buckets, how="inner",
     )
     groups = groups.select(
