@@ -21,6 +21,11 @@ BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 ANY_CASE_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
+def row_identity() -> Column:
+    """Tells rows apart that share a doc_id or have none: the doc_id with a hash of the text."""
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+
+
 def _words(text: str) -> Column:
     """The text's words; only A-Z are lower-cased."""
     lower = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
@@ -87,8 +92,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     n_hit counts the words that lie in any occurrence of a benchmark window, n_items the items with such
     windows; the digest is of their ids, sorted as strings and comma-joined.  Null texts have no words.
-    Hits of rows that share a doc_id are counted together.
+    Every row counts by itself, also if others have its doc_id or none has one.
     """
+    docs = docs.select(row_identity().alias("doc_id"), "text")
     hits, windows = shared_windows(docs, benchmark)
     covered = """aggregate(sort_array(collect_set(struct(place, length))), struct(0 as stop, 0L as n),
         (a, w) -> struct(greatest(a.stop, w.place + w.length) as stop,
@@ -104,13 +110,20 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return (
         docs.select("doc_id", n_words.alias("n_words"))
         .join(found, F.col("doc_id").eqNullSafe(F.col("hit_id")), "left")
-        .select("doc_id", "n_words", F.coalesce("hit", F.lit(0)).cast("long").alias("n_hit"),
+        .select(F.col("doc_id.doc_id").alias("doc_id"), "n_words", F.coalesce("hit", F.lit(0)).cast("long").alias("n_hit"),
                 F.coalesce(F.size("items"), F.lit(0)).cast("long").alias("n_items"),
                 F.sha2(F.coalesce(F.array_join("items", ","), F.lit("")), 256).alias("items_sha256"),
                 F.col("hit").isNotNull().alias("contaminated"))
     )
 
 
+def uncontaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of `docs` that share no window with the benchmark; each is judged by itself."""
+    hits, _ = shared_windows(docs.select(row_identity().alias("doc_id"), "text"), benchmark)
+    found = stored(hits.select(F.col("doc_id").alias("found_row")).distinct(), "decontamination")
+    return docs.join(small(found), row_identity() == F.col("found_row"), "left_anti")
+
+
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """`contamination` of the whole `documents` table by the whole `benchmark` table."""
     return contamination(read(spark, folder, "documents"), read(spark, folder, "benchmark"))

@@ -43,11 +43,11 @@ def _named(cells: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def document_names(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """One row per document: row, doc_id, n_chars, text_sha256, n_blocks and its last `name`.
+    """One row per document: row, doc_id, n_chars, text_sha256, n_blocks, copies and its last `name`.
 
     Two documents have equal (n_blocks, name) exactly when their texts are equal without white space.
     `docs` needs an integral doc_id and a text; other columns are ignored.  A null text counts as empty,
-    and rows that repeat both doc_id and text are one document.
+    and rows that repeat both doc_id and text are one document, whose `copies` counts them.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
         "doc_id", F.expr(_ROW).alias("row"), F.char_length("text").cast("long").alias("n_chars"),
@@ -58,7 +58,7 @@ def document_names(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame
         F.expr(f"transform(sequence(0, cast(greatest(octet_length(body) - 1, 0) div {block_bytes} as int)),"
                f" i -> substring(body, i * {block_bytes} + 1, {block_bytes}))").alias("blocks"),
     ).withColumn("n_blocks", F.size("blocks"))
-    facts = cut.select("row", "doc_id", "n_chars", "text_sha256", "n_blocks").dropDuplicates(["row"])
+    facts = cut.groupBy("row", "doc_id", "n_chars", "text_sha256", "n_blocks").agg(F.count("*").alias("copies"))
     blocks = cut.select("row", "n_blocks", F.posexplode_outer("blocks").alias("place", "block"))
     cells = stored(_named(blocks, ["block"]), "exact_dedup")
 
@@ -80,23 +80,24 @@ def document_names(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame
 def equal_texts(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Which document stays of each group of equal texts: the one with most characters, then smallest doc_id.
 
-    Returns one row per document, dropped ones too: doc_id, keep_id, group_size, kept, text_sha256
-    (of the text without white space).  See `document_names` for nulls and repeated rows.
+    Returns one row per row of `docs`, dropped ones too: doc_id, keep_id, group_size, kept, text_sha256
+    (of the text without white space).  Of rows that repeat both doc_id and text one stays at most.
+    See `document_names` for nulls.
     """
     named = stored(document_names(docs, block_bytes), "exact_dedup")
     groups = (
         named.groupBy("n_blocks", "name")
         .agg(F.min(F.struct(-F.col("n_chars"), F.col("doc_id"), F.col("row"))).alias("best"),
-             F.count("*").alias("group_size"))
+             F.sum("copies").alias("group_size"))
         .filter("group_size > 1")
         .select(F.col("n_blocks").alias("b"), F.col("name").alias("n"), "group_size",
                 F.col("best.doc_id").alias("keep_id"), F.col("best.row").alias("keep_row"))
     )
     of = named.join(groups, (F.col("n_blocks") == F.col("b")) & (F.col("name") == F.col("n")), "left")
-    return of.select(
+    return of.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(
         "doc_id", F.when(F.col("keep_row").isNull(), F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-        F.coalesce(F.col("keep_row") == F.col("row"), F.lit(True)).alias("kept"), "text_sha256",
+        (F.coalesce(F.col("keep_row") == F.col("row"), F.lit(True)) & (F.col("copy") == 1)).alias("kept"), "text_sha256",
     )
 
 

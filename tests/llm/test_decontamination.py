@@ -6,7 +6,7 @@ import hashlib
 import random
 import re
 
-from earnedflow.llm.decontamination import contamination
+from earnedflow.llm.decontamination import contamination, uncontaminated
 
 
 def words(text):
@@ -28,13 +28,15 @@ def expected(docs, items):
                     hit |= set(range(i, i + n))
                     of |= ids
         rows.append((doc, len(w), len(hit), len(of), hashlib.sha256(",".join(sorted(of)).encode()).hexdigest(), bool(hit)))
-    return sorted(rows)
+    return sorted(rows, key=repr)
 
 
 def check(spark, docs, items):
     d = spark.createDataFrame([(i, t, 1, "x") for i, t in docs], "doc_id long, text string, words int, item_id string")
     b = spark.createDataFrame([(i, t, 1) for i, t in items], "item_id long, text string, found int")
-    assert sorted(tuple(r) for r in contamination(d, b).collect()) == expected(docs, items)
+    rows = expected(docs, items)
+    assert sorted((tuple(r) for r in contamination(d, b).collect()), key=repr) == rows
+    assert sorted(map(repr, (r.doc_id for r in uncontaminated(d, b).collect()))) == sorted(repr(r[0]) for r in rows if not r[5])
 
 
 def test_matches_brute_force(spark):
@@ -43,6 +45,8 @@ def test_matches_brute_force(spark):
     items = [(i, text(n)) for i, n in enumerate([10, 11, 12, 30, 31, 9, 4, 40])] + [(99, None), (98, " . "), (3, text(20))]
     docs = [(i, text(12) + " " + (items[i % 8][1] or "")[draw.randrange(9):] + " " + text(draw.randrange(30))) for i in range(60)]
     docs += [(100, None), (101, ""), (102, items[0][1]), (103, " ".join([items[3][1]] * 3)), (104, items[6][1].upper())]
+    docs += [(None, items[0][1]), (None, "clean text"), (None, None), (7, "clean text of another row"), (7, items[3][1])] * 2
+    docs += [(105, "q " * 300_000 + items[3][1])]
     check(spark, docs, items)
 
 

@@ -11,13 +11,12 @@ SCHEMA = "doc_id long, text string, name string, row int, block string"
 
 
 def expected(rows):
-    seen = dict.fromkeys((i, t or "") for i, t in rows)
     groups = {}
-    for i, t in seen:
-        groups.setdefault(re.sub(r"[\x20\x09-\x0D]", "", t), []).append((-len(t), i))
+    for place, (i, t) in enumerate(rows):
+        groups.setdefault(re.sub(r"[\x20\x09-\x0D]", "", t or ""), []).append((-len(t or ""), i, place))
     return sorted(
-        (i, min(groups[n])[1], len(groups[n]), (-len(t), i) == min(groups[n]), hashlib.sha256(n.encode()).hexdigest())
-        for i, t in seen for n in [re.sub(r"[\x20\x09-\x0D]", "", t)]
+        (i, min(group)[1], len(group), (size, i, place) == min(group), hashlib.sha256(n.encode()).hexdigest())
+        for n, group in groups.items() for size, i, place in group
     )
 
 
@@ -25,7 +24,7 @@ def test_matches_plain_comparison(spark):
     long = "abcdefghij" * 50
     texts = ["", None, " \n", "a b", "ab", "a  b", "b a", long, long + "x", "x" + long, long + " x", long[:8], long[:8],
              "é ü", "éü", "a b", "a  b", long[:16], long[:16] + "\t", "abcdefgh" * 2, "abcdefgh"]
-    rows = list(enumerate(texts)) + [(3, "a b"), (-5, "ab"), (2**62, long)]
+    rows = list(enumerate(texts)) + [(3, "a b"), (-5, "ab"), (2**62, long)] + [(70, "twice"), (71, "only")] * 2 + [(-5, "ab")] * 3
     df = spark.createDataFrame([(i, t, "n", 1, "b") for i, t in rows], SCHEMA)
     for size in (8, 4096):
         assert sorted(tuple(r) for r in equal_texts(df, size).collect()) == expected(rows)
@@ -36,3 +35,10 @@ def test_rows_without_id_and_empty_table(spark):
     got = {(r.doc_id, r.text_sha256[:4], r.group_size) for r in equal_texts(df).collect()}
     assert got == {(None, "ca97", 2), (1, "ca97", 2), (None, "3e23", 1)}
     assert equal_texts(df.limit(0)).count() == 0
+
+
+def test_very_long_texts(spark):
+    long = "word " * 400_000
+    rows = [(1, long), (2, long + "."), (3, long.replace(" ", "\n")), (4, "." + long)]
+    df = spark.createDataFrame([(i, t, "n", 1, "b") for i, t in rows], SCHEMA)
+    assert sorted(tuple(r) for r in equal_texts(df).collect()) == expected(rows)
