@@ -36,8 +36,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that share no ten words in a row with a benchmark item."""
-    found, _ = decontamination.shared_windows(docs, read(spark, folder, "benchmark"))
-    return without(docs, found.select("doc_id"))
+    return decontamination.uncontaminated(docs, read(spark, folder, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
