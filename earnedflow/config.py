@@ -24,6 +24,8 @@ class PlantRules:
     press_stage: int = 201
     # plan status of a completed stage
     completed_status: str = "Concluído"
+    # plan statuses of an unfinished stage: open and running
+    open_statuses: tuple[str, ...] = ("Aberto", "Em Produção")
     # entry types: setup, run, idle and maintenance
     setup_type: str = "Acerto"
     run_type: str = "Produção"

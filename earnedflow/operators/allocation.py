@@ -70,6 +70,14 @@ def completed_plan_values(typed_plans: DataFrame, stage: int, rules: PlantRules
 def line_groups(typed_entries: DataFrame, stage: int, rules: PlantRules = DEFAULT_RULES) -> DataFrame:
     """All log lines per order, operator and end date, in one pass over the log.
 
+    See ``machine_groups`` for the first half and ``merged_groups`` for the second.
+    """
+    return merged_groups(machine_groups(typed_entries, stage, rules))
+
+
+def machine_groups(typed_entries: DataFrame, stage: int, rules: PlantRules = DEFAULT_RULES, by=()) -> DataFrame:
+    """Log lines per order, operator, end date, machine and the further columns ``by``.
+
     ``group_planned_qty`` is the largest planned quantity over every line of the
     group (any stage or type), from which the order's planned quantity follows.
     The other columns cover only the stage's working lines (idle excluded, a
@@ -83,7 +91,7 @@ def line_groups(typed_entries: DataFrame, stage: int, rules: PlantRules = DEFAUL
             " AND operator IS NOT NULL AND end_ts IS NOT NULL)")
     setup = f"({work} AND entry_type = {sql_text(rules.setup_type)})"
     run = f"({work} AND entry_type = {sql_text(rules.run_type)})"
-    # First pass, with the machine as a key so every buffer is fixed-width (a hash aggregation over all lines).
+    # The machine is a key, so every buffer is fixed-width (a hash aggregation over all lines).
     per_machine = {
         "group_planned_qty": "max(planned_qty)",
         "work_lines": f"count_if({work})",
@@ -94,11 +102,13 @@ def line_groups(typed_entries: DataFrame, stage: int, rules: PlantRules = DEFAUL
         "setup_hours": f"sum(CASE WHEN {setup} THEN hours END)",
         "run_hours": f"sum(CASE WHEN {run} THEN hours END)",
     }
-    keys = ["order_no", "operator", "calc_date"]
-    first = typed_entries.groupBy("order_no", "operator", D.calendar_date("end_ts").alias("calc_date"), "machine").agg(
+    return typed_entries.groupBy("order_no", "operator", D.calendar_date("end_ts").alias("calc_date"), "machine", *by).agg(
         *[F.expr(e).alias(n) for n, e in per_machine.items()]
     )
-    # Second pass over one row per group and machine: the first named machine in log order, and the totals.
+
+
+def merged_groups(machine_groups: DataFrame) -> DataFrame:
+    """One row per order, operator and end date: the first named machine in log order, and the totals."""
     per_group = {
         "group_planned_qty": "max(group_planned_qty)",
         "work_lines": "sum(work_lines)",
@@ -109,7 +119,7 @@ def line_groups(typed_entries: DataFrame, stage: int, rules: PlantRules = DEFAUL
         "setup_hours": "coalesce(sum(setup_hours), 0)",
         "run_hours": "coalesce(sum(run_hours), 0)",
     }
-    return first.groupBy(*keys).agg(*[F.expr(e).alias(n) for n, e in per_group.items()])
+    return machine_groups.groupBy("order_no", "operator", "calc_date").agg(*[F.expr(e).alias(n) for n, e in per_group.items()])
 
 
 def earned_detail(

@@ -52,3 +52,24 @@ SELECT order_no, CAST(date_trunc('month', business_date) AS DATE) AS month, mach
        coalesce(sum(earned_total), 0) AS earned, coalesce(sum(target_total), 0) AS target,
        round(coalesce(sum(earned_total), 0) - coalesce(sum(target_total), 0), 3) AS gap
 FROM detail GROUP BY 1, 2, 3, 4, 5"""
+
+
+OPEN_WORK_QUEUE_SQL = (
+    "WITH " + cleaned_entries_cte() + TYPED_ENTRIES_BODY + ",\n" + cleaned_plans_cte() + TYPED_PLANS_BODY + """,
+latest AS (
+SELECT * FROM typed_plans WHERE stage IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY order_no, stage ORDER BY line_no DESC) = 1),
+unfinished AS (
+SELECT order_no, stage, calc_start_date AS planned_start, calc_end_date AS planned_end,
+       CAST((coalesce(planned_setup, 0) + coalesce(planned_run, 0)) *
+            (100 - CASE WHEN regexp_full_match(percent_done, '[0-9]{1,9}%') AND CAST(rtrim(percent_done, '%') AS INTEGER) <= 100
+                        THEN CAST(rtrim(percent_done, '%') AS INTEGER) ELSE 0 END) AS DOUBLE) / 100 AS hours_left
+FROM latest WHERE status IN ('Aberto', 'Em Produção')),
+daily AS (
+SELECT stage, CAST(sum(hours) AS DOUBLE) / count(DISTINCT CAST(end_ts AS DATE)) AS hours
+FROM typed_entries WHERE entry_type IN ('Acerto', 'Produção') AND end_ts IS NOT NULL GROUP BY 1),
+queued AS (
+SELECT *, sum(hours_left) OVER (PARTITION BY stage ORDER BY planned_start NULLS LAST) AS queue_hours FROM unfinished)
+SELECT order_no, stage, planned_start, planned_end, hours_left, queue_hours, queue_hours / nullif(daily.hours, 0) AS days_needed
+FROM queued LEFT JOIN daily USING (stage)"""
+)

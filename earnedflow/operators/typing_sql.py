@@ -79,7 +79,7 @@ typed_plans AS (
 SELECT line_no, synced_at, order_no, CAST(stage AS BIGINT) AS stage, stage_type, description, order_type,
        {_t2('unit_cost')}, {_t1('planned_setup')}, {_t2('planned_run')},
        {_t1('effective_setup')}, {_t1('effective_run')}, {_t2('total_cost')}, {_t1('scheduled_hours')},
-       status, {_t2('printed_qty')},
+       status, percent_done, {_t2('printed_qty')},
        {_t9('start_date')}, {_t9('calc_start_date')}, {_t9('calc_end_date')}, {_t9('finish_date')},
        {_t2('budgeted_cost')}
 FROM cleaned_plans

@@ -12,7 +12,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earnedflow.operators import allocation, intervals, orders, privacy, quality, reconciliation, rollups, sync
+from earnedflow.operators import allocation, history, intervals, orders, privacy, quality, reconciliation, rollups, speed, sync
 from earnedflow.operators import typing as TY
 from earnedflow.plans import reports
 from earnedflow.plans.inputs import PlantInputs, load_inputs
@@ -119,6 +119,12 @@ def schedule_adherence(spark: SparkSession, folder: str) -> DataFrame:
     return orders.schedule_adherence(inputs.entries, inputs.plans)
 
 
+def open_work_queue(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours left on unfinished stages by planned start, with the working days they need, to see which orders will be late."""
+    inputs = load_inputs(spark, folder)
+    return orders.open_work_queue(inputs.entries, inputs.plans)
+
+
 def log_to_report_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Every logged hour traced to the published report or to the rule that left it out."""
     inputs = load_inputs(spark, folder)
@@ -153,6 +159,11 @@ def order_waiting_time(spark: SparkSession, folder: str) -> DataFrame:
     return intervals.order_waiting_time(_current_entries(spark, folder))
 
 
+def operator_speed_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Operators' output speed as if all had run the same jobs on the same machines."""
+    return speed.operator_speed_comparison(_current_entries(spark, folder))
+
+
 def repeated_setups(spark: SparkSession, folder: str) -> DataFrame:
     """Orders that were taken off a machine and set up again, though only one setup is credited."""
     return intervals.repeated_setups(_current_entries(spark, folder))
@@ -293,6 +304,17 @@ def report_changes_between(
     )
 
 
+def report_history(spark: SparkSession, folder: str, refreshes=None, table_path: str | None = None) -> DataFrame:
+    """Write every version of the report with the period in which each row held (a refresh each midnight by default); read it back.
+
+    ``history.report_held_at`` looks up any past report in the table.
+    """
+    table_path = table_path or run_folder(spark, "report_history")
+    inputs = load_inputs(spark, folder)
+    history.report_history(inputs.entries, inputs.plans, inputs.rules, refreshes).write.mode("errorifexists").parquet(table_path)
+    return spark.read.parquet(table_path)
+
+
 # data quality
 
 def _typed(spark, folder):

@@ -42,6 +42,7 @@ CASES = [
      ["order_no", "month", "machine", "shift", "operator"]),
     ("order_cost_variance", batch.order_cost_variance, O.ORDER_COST_VARIANCE_SQL, ["order_no"]),
     ("schedule_adherence", batch.schedule_adherence, O.SCHEDULE_ADHERENCE_SQL, ["order_no", "stage"]),
+    ("open_work_queue", batch.open_work_queue, O.OPEN_WORK_QUEUE_SQL, ["order_no", "stage"]),
     ("report_as_of", batch.report_as_of, A.REPORT_AS_OF_APRIL_SQL, ["business_date", "machine", "shift"]),
     ("report_changes_between", batch.report_changes_between, A.REPORT_CHANGES_APRIL_TO_MAY_SQL,
      ["business_date", "machine", "shift"]),
