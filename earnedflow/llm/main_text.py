@@ -27,7 +27,7 @@ MOST_PAGES = 1000
 KINDS = {
     "root": 0, "html": 1, "body": 1, "main": 2, "article": 2, "nav": 3, "header": 4, "footer": 5, "aside": 6, "form": 7,
     "fieldset": 7, "head": 8, "div": 9, "section": 9, "center": 9, "ul": 10, "ol": 10, "dl": 10, "menu": 10, "li": 11, "dt": 11,
-    "dd": 11, "p": 12, "blockquote": 12, "pre": 12, "address": 12, "h1": 13, "h2": 13, "h3": 13, "h4": 13, "h5": 13, "h6": 13,
+    "dd": 11, "p": 12, "blockquote": 12, "pre": 12, "address": 12, "h1": 16, "h2": 13, "h3": 13, "h4": 13, "h5": 13, "h6": 13,
     "table": 14, "tbody": 14, "thead": 14, "tfoot": 14, "tr": 14, "td": 14, "th": 14, "caption": 14, "figure": 15,
     "figcaption": 15, "details": 9, "summary": 12, "dialog": 6, "hgroup": 13, "button": 7, "select": 7, "option": 7, "label": 7,
 }
@@ -181,9 +181,16 @@ def made_up_layouts(n: int = 300, seed: int = 0) -> list[str]:
         notice = lambda: part("div", ["cookie", "notice", "newsletter", "banner"], f"<p>{prose()}</p>")
         form = lambda: f"<form><label>{words(1, 3)}</label><p>{words(2, 9)}</p><button>{words(1, 2)}</button></form>"
         talk = lambda: part("div", ["comments", "replies"], "".join(f"<div class='comment'><p>{prose()}</p></div>" for _ in range(draw.randint(1, 6))))
+        cells = lambda tag, n: "<tr>" + "".join(f"<{tag}>{draw.choice([words(1, 4), draw.randint(1, 9999)])}</{tag}>" for _ in range(n)) + "</tr>"
+
+        def table():
+            width, rows = draw.randint(2, 5), draw.randint(1, 8)
+            head, lines = some(.7, lambda: cells("th", width)), "".join(cells("td", width) for _ in range(rows))
+            return "<table>" + draw.choice([head + lines, f"<thead>{head}</thead><tbody>{lines}</tbody>"]) + "</table>"
+
         body = f"<h1>{words(2, 9)}</h1>" + "".join(
             draw.choice([f"<p>{prose()}</p>"] * 8 + [f"<h2>{words(1, 6)}</h2>", f"<ul><li>{prose()}</li><li>{words(2, 9)}</li></ul>",
-                         f"<blockquote>{prose()}</blockquote>"]) + some(.05, ad) for _ in range(draw.randint(1, 15)))
+                         f"<blockquote>{prose()}</blockquote>", table()]) + some(.05, ad) for _ in range(draw.randint(1, 15)))
         main = part(draw.choice(["article", "main"]), ["content", "post", "article", "entry"], body + some(.2, talk) + some(.1, form))
         middle = some(.3, side) + main + some(.3, side) + some(.3, talk)
         if draw.random() < .5:
@@ -204,7 +211,7 @@ def trained(sources: list[str], seed: int = 0) -> Trees:
         named = page.named_parts()
         if named is None:
             continue
-        for forget in (0.0, 0.5):
+        for forget in (0.0, 0.5, 1.0):
             for i in range(1, len(page.parent)):
                 if draw.random() < forget:  # as if the part were a plain block without a name
                     page.main[i] = page.other[i] = 0

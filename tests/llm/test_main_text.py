@@ -31,3 +31,14 @@ def test_other_layouts_and_odd_pages(spark):
                                                  trained(made_up_layouts())).collect()}
     assert got[1] == "A & B\n\nFirst part, with bold text.\n\nSecond part, which is longer than the first, by far."
     assert got[2] == got[3] == got[None] == "" and len(got) == 5
+
+
+def test_page_without_names_keeps_headline_and_table(spark):
+    menu = "<div><ul><li><a href=/a>Home</a></li><li><a href=/b>News</a></li><li><a href=/c>Sport</a></li></ul></div>"
+    parts = ["Harvest festival opens", "The town opened its festival on Friday, with music, food and a long parade.",
+             "Visitors came from far away, and the mayor said that more were expected.", "Day", "Guests", "Friday", "1200"]
+    table = "<table><tr><th>{3}</th><th>{4}</th></tr><tr><td>{5}</td><td>{6}</td></tr></table>"
+    story = ("<div><h1>{0}</h1><p>{1}</p><p>{2}</p>" + table + "</div>").format(*parts)
+    pages = spark.createDataFrame([(1, "u", f"<html><body>{menu}{story}<div>Imprint</div></body></html>")], "page_id long, url string, html string")
+    assert main_texts(pages, trained(made_up_layouts())).first().text == "\n\n".join(parts)
+    assert main_texts(pages.limit(0), trained(made_up_layouts())).count() == 0
