@@ -45,3 +45,14 @@ def test_kept_tables_are_not_shuffled_to_look_up_a_batch(spark, no_small_tables,
     found = kept.get("t", rows.filter("value < 5"), rows.schema, 1)
     assert "SortMergeJoin" not in plan(found)
     assert sorted(r.value for r in found.collect()) == [0, 1, 2, 3, 4]
+
+
+def test_versions_are_compared_by_digest(spark, small_dir):
+    assert "keys=[entry_id#" in plan(quality.conflicting_entry_versions(tables.read_time_entries(spark, small_dir)))
+    line = dict.fromkeys(quality.ENTRY_COLUMNS, "x") | {"entry_id": "1"}
+    # Made up for the test: the same characters, dealt differently over the fields, and a null beside its mark.
+    lines = [{"operator": "ab", "machine": "c"}, {"operator": "a", "machine": "bc"}, {"operator": None}, {"operator": "n"}, {"operator": "n"}]
+    raw = spark.createDataFrame([(i, *(line | change).values()) for i, change in enumerate(lines)],
+                                "line_no long, " + ", ".join(f"{c} string" for c in quality.ENTRY_COLUMNS))
+    [found] = quality.conflicting_entry_versions(raw).collect()
+    assert (found.versions, found.lines, found.first_line, found.last_line) == (4, 5, 0, 4)
