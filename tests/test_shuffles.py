@@ -47,6 +47,11 @@ def test_kept_tables_are_not_shuffled_to_look_up_a_batch(spark, no_small_tables,
     assert sorted(r.value for r in found.collect()) == [0, 1, 2, 3, 4]
 
 
+def test_repeated_lines_are_removed_in_one_shuffle(spark, small_dir):
+    deduped = plan(quality.dedupe_time_entries(tables.read_time_entries(spark, small_dir)))
+    assert "HashAggregate" not in deduped and deduped.count("Exchange hashpartitioning") == 1
+
+
 def test_versions_are_compared_by_digest(spark, small_dir):
     assert "keys=[entry_id#" in plan(quality.conflicting_entry_versions(tables.read_time_entries(spark, small_dir)))
     line = dict.fromkeys(quality.ENTRY_COLUMNS, "x") | {"entry_id": "1"}
