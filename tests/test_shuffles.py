@@ -52,6 +52,23 @@ def test_repeated_lines_are_removed_in_one_shuffle(spark, small_dir):
     assert "HashAggregate" not in deduped and deduped.count("Exchange hashpartitioning") == 1
 
 
+# Nobody reads the average output of these.
+UNREAD = {
+    "repeated_setups": lambda spark, folder: batch.repeated_setups(spark, folder),
+}
+
+
+@pytest.mark.parametrize("name", UNREAD)
+def test_current_entries_carry_only_what_is_read(spark, small_dir, name):
+    entries = plan(UNREAD[name](spark, small_dir))
+    assert "entry_id" in entries and "avg_output" not in entries
+
+
+def test_current_entry_is_the_last_line(spark):
+    raw = spark.createDataFrame([("a", 1, "x"), ("a", 3, None), ("a", 2, "y"), ("b", 4, "z")], "entry_id string, line_no long, hours string")
+    assert sorted(map(tuple, orders.latest_entry_versions(raw).collect())) == [("a", 3, None), ("b", 4, "z")]
+
+
 def test_versions_are_compared_by_digest(spark, small_dir):
     assert "keys=[entry_id#" in plan(quality.conflicting_entry_versions(tables.read_time_entries(spark, small_dir)))
     line = dict.fromkeys(quality.ENTRY_COLUMNS, "x") | {"entry_id": "1"}
