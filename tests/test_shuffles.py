@@ -47,6 +47,11 @@ def test_kept_tables_are_not_shuffled_to_look_up_a_batch(spark, no_small_tables,
     assert sorted(r.value for r in found.collect()) == [0, 1, 2, 3, 4]
 
 
+def test_labels_are_cleaned_without_a_shuffle(spark, small_dir):
+    raw = tables.read_time_entries(spark, small_dir)
+    assert "Exchange" not in plan(reconciliation.with_normal_labels(raw, ["operator", "entry_type"]))
+
+
 def test_repeated_lines_are_removed_in_one_shuffle(spark, small_dir):
     deduped = plan(quality.dedupe_time_entries(tables.read_time_entries(spark, small_dir)))
     assert "HashAggregate" not in deduped and deduped.count("Exchange hashpartitioning") == 1
