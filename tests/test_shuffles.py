@@ -60,6 +60,7 @@ def test_repeated_lines_are_removed_in_one_shuffle(spark, small_dir):
 # Nobody reads the average output of these.
 UNREAD = {
     "repeated_setups": lambda spark, folder: batch.repeated_setups(spark, folder),
+    "operator_double_booking": lambda spark, folder: batch.operator_double_booking(spark, folder),
 }
 
 
