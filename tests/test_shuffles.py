@@ -62,6 +62,7 @@ UNREAD = {
     "repeated_setups": lambda spark, folder: batch.repeated_setups(spark, folder),
     "operator_double_booking": lambda spark, folder: batch.operator_double_booking(spark, folder),
     "operator_speed_comparison": lambda spark, folder: batch._current_entries(spark, folder).select("operator_no", "hours"),
+    "order_cost_variance": lambda spark, folder: batch.order_cost_variance(spark, folder),
 }
 
 
