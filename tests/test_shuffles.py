@@ -63,6 +63,7 @@ UNREAD = {
     "operator_double_booking": lambda spark, folder: batch.operator_double_booking(spark, folder),
     "operator_speed_comparison": lambda spark, folder: batch._current_entries(spark, folder).select("operator_no", "hours"),
     "order_cost_variance": lambda spark, folder: batch.order_cost_variance(spark, folder),
+    "order_waiting_time": lambda spark, folder: batch.order_waiting_time(spark, folder),
 }
 
 
