@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
-from earnedflow.operators import orders, quality, reconciliation, skew, sync
+from earnedflow.operators import history, orders, quality, reconciliation, skew, sync
 from earnedflow.plans import batch
 from earnedflow.sources import tables, text_files
 from earnedflow.streaming import refresh
@@ -87,3 +89,12 @@ def test_versions_are_compared_by_digest(spark, small_dir):
                                 "line_no long, " + ", ".join(f"{c} string" for c in quality.ENTRY_COLUMNS))
     [found] = quality.conflicting_entry_versions(raw).collect()
     assert (found.versions, found.lines, found.first_line, found.last_line) == (4, 5, 0, 4)
+
+
+def test_history_repeats_groups_for_every_refresh_only_after_their_last_shuffle(spark, small_dir, no_small_tables):
+    inputs = batch.load_inputs(spark, small_dir)
+    exchanges = re.findall(r"Exchange hashpartitioning\((.*?)\)?, \d+\)", plan(history.report_history(inputs.entries, inputs.plans)))
+    by_order = {re.sub(r"#\d+L?", "", keys) for keys in exchanges if keys.startswith("order_no")}
+    # Each refresh's log lines are summed up by machine; then an order's groups are dealt out once, and not again per refresh.
+    assert "order_no, part" in by_order
+    assert [keys for keys in by_order if "operator" in keys or "machine" in keys] == ["order_no, operator, _groupingexpression, machine, refresh"]
