@@ -36,7 +36,7 @@ def _off_job_mean(pairs: DataFrame, value: str) -> DataFrame:
 def operator_speed_comparison(typed_entries: DataFrame, rules: PlantRules = DEFAULT_RULES) -> DataFrame:
     """Per operator: entries, hours and speed_factor, 1.1 for a tenth faster than others on the same jobs.
 
-    ``typed_entries`` holds each entry once (see ``latest_entry_versions``).  A job is an order's stage on a machine.  Run
+    ``typed_entries`` holds each entry once (see ``type_current_entries``).  A job is an order's stage on a machine.  Run
     entries with an operator number and positive hours and quantity count.  An operator who shares no job with others
     gets 1.
     """

@@ -75,6 +75,12 @@ def test_current_entries_carry_only_what_is_read(spark, small_dir, name):
     assert "entry_id" in entries and "avg_output" not in entries
 
 
+@pytest.mark.parametrize("name", ["operator_double_booking"])
+def test_current_entries_are_typed_before_their_shuffle(spark, small_dir, name):
+    steps = UNREAD[name](spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "AS fault#" in steps[steps.rindex("Window ["):]
+
+
 def test_current_entry_is_the_last_line(spark):
     raw = spark.createDataFrame([("a", 1, "x"), ("a", 3, None), ("a", 2, "y"), ("b", 4, "z")], "entry_id string, line_no long, hours string")
     assert sorted(map(tuple, orders.latest_entry_versions(raw).collect())) == [("a", 3, None), ("b", 4, "z")]

@@ -33,3 +33,16 @@ def test_keyless_lines_are_dropped_before_typing(spark):
 def test_lenient_rule_gives_null(spark):
     raw = spark.createDataFrame([line(1, avg="n/d"), line(2, avg="-")], LANDED_ENTRY_SCHEMA)
     assert [r.avg_output for r in TY.prepare_entries(raw).collect()] == [None, None]
+
+
+def test_only_the_current_version_of_an_entry_counts(spark):
+    def version(line_no, entry_id, **values):
+        return (line_no, None, entry_id, *line(line_no, **values)[3:])
+
+    good = [version(1, "a", hours="x"), version(2, "a"), version(3, "b"), version(4, "b", machine_no="NA", hours="x"),
+            version(5, "c"), version(6, "c", order="12"), version(7, "NA"), version(8, "null"), version(9, "NA")]
+    rows = TY.type_current_entries(spark.createDataFrame(good, LANDED_ENTRY_SCHEMA)).collect()
+    assert sorted((r.line_no, r.entry_id, float(r.hours)) for r in rows) == [(2, "a", 1.5), (8, None, 1.5), (9, None, 1.5)]
+    bad = spark.createDataFrame([*good, version(10, "a", order="12", hours="x")], LANDED_ENTRY_SCHEMA)
+    with pytest.raises(Exception, match="T1: cannot type hours value x"):
+        TY.type_current_entries(bad).select("line_no").collect()
