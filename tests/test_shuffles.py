@@ -75,7 +75,7 @@ def test_current_entries_carry_only_what_is_read(spark, small_dir, name):
     assert "entry_id" in entries and "avg_output" not in entries
 
 
-@pytest.mark.parametrize("name", ["operator_double_booking", "operator_speed_comparison", "order_cost_variance"])
+@pytest.mark.parametrize("name", ["operator_double_booking", "operator_speed_comparison", "order_cost_variance", "order_waiting_time"])
 def test_current_entries_are_typed_before_their_shuffle(spark, small_dir, name):
     steps = UNREAD[name](spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert "AS fault#" in steps[steps.rindex("Window ["):]
