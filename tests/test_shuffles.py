@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from earnedflow.operators import history, orders, quality, reconciliation, skew, sync
+from earnedflow.operators import history, orders, quality, reconciliation, skew, sync, typing
 from earnedflow.plans import batch
 from earnedflow.sources import tables, text_files
 from earnedflow.streaming import refresh
@@ -97,6 +97,16 @@ def test_versions_are_compared_by_digest(spark, small_dir):
     assert (found.versions, found.lines, found.first_line, found.last_line) == (4, 5, 0, 4)
 
 
+def test_few_orders_leave_the_typed_lines_where_they_are(spark, small_dir, no_small_tables, monkeypatch):
+    raw = tables.read_time_entries(spark, small_dir)
+    few = typing.prepare_entries(raw)
+    assert "SortMergeJoin" not in plan(few)
+    monkeypatch.setattr(skew, "FEW_KEYS", 3)
+    many = typing.prepare_entries(raw)
+    assert "SortMergeJoin" in plan(many)
+    assert few.count() > 0 and few.exceptAll(many).count() == many.exceptAll(few).count() == 0
+
+
 def test_history_repeats_groups_for_every_refresh_only_after_their_last_shuffle(spark, small_dir, no_small_tables):
     inputs = batch.load_inputs(spark, small_dir)
     exchanges = re.findall(r"Exchange hashpartitioning\((.*?)\)?, \d+\)", plan(history.report_history(inputs.entries, inputs.plans)))
