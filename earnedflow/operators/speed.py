@@ -2,14 +2,15 @@
 
 The logarithm of each entry's speed is split into an effect of its job and one of its operator by weighted least squares.
 The jobs' effects follow from the operators', so only those are looked for, by conjugate gradients: every step adds
-up the jobs' and then the operators' sums in Spark, and the driver sees a few totals.
+up the jobs' and then the operators' sums in Spark, and the driver sees a few totals.  The entries of a job are brought
+together once, before the first step; after that only sums per operator are shuffled.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from earnedflow.config import DEFAULT_RULES, PlantRules
@@ -26,10 +27,17 @@ def _stored(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/{name}")
 
 
+def _shared_jobs(pairs: DataFrame) -> DataFrame:
+    """The pairs whose job has several operators, each job's in one partition; jobs of one operator say nothing about them."""
+    operators = F.count(F.lit(1)).over(Window.partitionBy(*_JOB))
+    return pairs.withColumn("operators", operators).filter("operators > 1").select(*_JOB, "operator_no", "weight", "speed")
+
+
 def _off_job_mean(pairs: DataFrame, value: str) -> DataFrame:
     """Per operator, the weighted sum of the value's distance from its mean over the job."""
-    means = pairs.groupBy("job").agg((F.sum(F.col("weight") * F.col(value)) / F.sum("weight")).alias("mean"))
-    apart = pairs.join(means, "job").select("operator_no", (F.col("weight") * (F.col(value) - F.col("mean"))).alias("apart"))
+    job = Window.partitionBy(*_JOB)
+    mean = F.sum(F.col("weight") * F.col(value)).over(job) / F.sum("weight").over(job)
+    apart = pairs.select("operator_no", (F.col("weight") * (F.col(value) - mean)).alias("apart"))
     return apart.groupBy("operator_no").agg(F.sum("apart").alias("apart"))
 
 
@@ -44,13 +52,11 @@ def operator_speed_comparison(typed_entries: DataFrame, rules: PlantRules = DEFA
     runs = typed_entries.filter(
         (F.col("entry_type") == rules.run_type) & F.col("operator_no").isNotNull() & (F.col("hours") > 0) & (F.col("produced_qty") > 0))
     hours = F.col("hours").cast("double")
-    pairs = _stored(runs.groupBy(F.struct(*_JOB).alias("job"), "operator_no").agg(
+    pairs = _stored(runs.groupBy(*_JOB, "operator_no").agg(
         F.count(F.lit(1)).alias("entries"), F.sum("hours").alias("hours"), F.sum(hours).alias("weight"),
         (F.sum(hours * F.ln(F.col("produced_qty") / hours)) / F.sum(hours)).alias("speed")), folder, "pairs")
 
-    # Jobs of one operator say nothing about them.
-    shared = pairs.groupBy("job").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("job")
-    linked = _stored(pairs.join(shared, "job", "left_semi").select("job", "operator_no", "weight", "speed"), folder, "linked")
+    linked = _shared_jobs(pairs).persist()
     totals = pairs.groupBy("operator_no").agg(
         F.sum("entries").alias("entries"), F.sum("hours").cast("double").alias("hours"), F.sum("weight").alias("weight"))
     rest = F.coalesce("apart", F.lit(0.0))
@@ -77,4 +83,5 @@ def operator_speed_comparison(typed_entries: DataFrame, rules: PlantRules = DEFA
             "operator_no", "entries", "hours", "weight", (F.col("effect") + length * F.col("step")).alias("effect"),
             after.alias("rest"), (after / F.col("weight") + left / t.rest * F.col("step")).alias("step"))
         turn += 1
+    linked.unpersist()
     return state.select("operator_no", "entries", "hours", F.exp("effect").alias("speed_factor"))

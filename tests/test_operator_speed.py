@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pytest
 
@@ -59,3 +61,23 @@ def test_chain_of_operators_and_one_alone(spark):
 
 def test_no_entries(spark):
     assert speed.operator_speed_comparison(_entries(spark, []).limit(0)).count() == 0
+
+
+def test_jobs_are_brought_together_once(spark, monkeypatch):
+    """Only sums per operator are shuffled in the steps that look for the effects."""
+    plans, off_job_mean = [], speed._off_job_mean
+
+    def noted(*args):
+        summed = off_job_mean(*args)
+        summed.collect()
+        plans.append(summed._jdf.queryExecution().executedPlan().toString())
+        return summed
+
+    monkeypatch.setattr(speed, "_off_job_mean", noted)
+    rows = [(f"{100000 + i // 2}", f"{i % 5}", 1.0 + i % 3, 1000 + 100 * (i % 7), "Produção") for i in range(40)]
+    assert speed.operator_speed_comparison(_entries(spark, rows)).count() == 5
+    assert len(plans) > 2
+    for steps in plans:
+        # What lies under the kept table was done once.
+        shuffles = re.findall(r"Exchange hashpartitioning\((\w+)#", steps.split("== Initial Plan ==")[0].split("InMemoryRelation")[0])
+        assert shuffles == ["operator_no"]
